@@ -7,7 +7,7 @@ produced, sorted and counted in the task that read the row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.functions.text import SPACE, WORD, _col, whitespace_tokens
@@ -61,13 +61,12 @@ def grams(c: Column | str, analyzer: str) -> Column:
     raise ValueError(f"unknown analyzer {analyzer!r}")
 
 
-def term_frequencies(items: Column) -> Column:
-    """``array<struct<term, n>>`` counting each distinct element of ``items``.
+def runs_of_sorted(s: Column) -> Column:
+    """``array<struct<term, n>>`` run lengths of an already sorted array.
 
-    Sorts the array and measures run lengths, all inside the row. Terms come
-    out in code-point order.
+    ``s`` should be a column reference, not an expression: it is read once
+    per element, so an inline expression would be re-evaluated each time.
     """
-    s = F.array_sort(items)
     m = F.size(s)
     # sequence(1, 0) would count down, so an empty array scans [1] instead
     # and its one stub run (of length 0) is dropped at the end.
@@ -81,5 +80,16 @@ def term_frequencies(items: Column) -> Column:
     return F.filter(runs, lambda r: r["n"] > 0)
 
 
+def with_term_frequencies(df: DataFrame, items: Column, out_col: str) -> DataFrame:
+    """Add ``out_col``: each distinct element of ``items`` with its count.
+
+    The array is sorted into its own column first and run lengths are read
+    from it, all inside the row; terms come out in code-point order.
+    """
+    tmp = f"_{out_col}_sorted"
+    return (df.withColumn(tmp, F.array_sort(items))
+            .withColumn(out_col, runs_of_sorted(F.col(tmp))).drop(tmp))
+
+
 __all__ = ["char_grams", "word_grams", "word_tokens", "grams",
-           "term_frequencies", "CHAR", "WORD_ANALYZER", "SPACE"]
+           "runs_of_sorted", "with_term_frequencies", "CHAR", "WORD_ANALYZER", "SPACE"]
