@@ -9,6 +9,7 @@ from textsieve.functions.text import text_length as length_of
 from textsieve.operators import hashtags as H
 from textsieve.operators import profiling as P
 from textsieve.operators import sampling as S
+from textsieve.operators import sketches as K
 from textsieve.operators.classifiers import balanced_weights as weights_for
 from textsieve.tables import POSTS_TEST, POSTS_TRAIN, read_table
 
@@ -123,6 +124,30 @@ def label_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return train.unionByName(test)
 
 
+def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 20 most used hashtags from one pass with a frequent-items sketch."""
+    return K.approx_top_items(H.extract_hashtags(_posts(spark, folder)), "hashtag", 20)
+
+
+DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
+
+
+def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate deciles of post length (rank error below 0.0001 of the count)."""
+    q = K.approx_quantiles(length_of("tweet_text"), DECILES)
+    return (_posts(spark, folder).agg(q.alias("v"))
+            .select(F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in DECILES]).alias("q"),
+                                          F.col("v").alias("length_est"))))
+            .select(F.col("q").cast("double"), F.col("length_est").cast("int")))
+
+
+def approx_distinct_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct hashtags per source workbook."""
+    tags = H.extract_hashtags(_posts(spark, folder), keep=("source_file",))
+    return tags.groupBy("source_file").agg(
+        K.approx_distinct(F.col("hashtag")).alias("n_distinct_est"))
+
+
 # --- DuckDB statements of the same results -------------------------------
 
 _W = r"[\p{L}\p{N}_]"
