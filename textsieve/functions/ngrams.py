@@ -87,7 +87,7 @@ def with_term_frequencies(df: DataFrame, items: Column, out_col: str) -> DataFra
     from it, all inside the row; terms come out in code-point order.
     """
     tmp = f"_{out_col}_sorted"
-    return (df.withColumn(tmp, F.array_sort(items))
+    return (df.withColumn(tmp, F.sort_array(items))
             .withColumn(out_col, runs_of_sorted(F.col(tmp))).drop(tmp))
 
 

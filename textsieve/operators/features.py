@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textsieve.functions.ngrams import CHAR, grams, with_term_frequencies
+from textsieve.session import spread
 
 DEFAULT_MAX_FEATURES = 10_000
 
@@ -33,13 +34,14 @@ def _terms_of(generated: DataFrame) -> DataFrame:
 
 def term_counts(df: DataFrame, id_col: str, text_col: str, analyzer: str = CHAR) -> DataFrame:
     """``(id, term, n)``: each distinct gram of a row with its count."""
-    tf = with_term_frequencies(df.select(id_col, text_col), grams(text_col, analyzer), "_tf")
+    docs = spread(df.select(id_col, text_col), id_col)
+    tf = with_term_frequencies(docs, grams(text_col, analyzer), "_tf")
     return _terms_of(tf.select(id_col, F.inline_outer("_tf")))
 
 
 def vocabulary_stats(df: DataFrame, text_col: str, analyzer: str = CHAR) -> DataFrame:
     """``(term, df, total)`` over the corpus: document frequency and raw count."""
-    tf = with_term_frequencies(df.select(text_col), grams(text_col, analyzer), "_tf")
+    tf = with_term_frequencies(spread(df.select(text_col)), grams(text_col, analyzer), "_tf")
     return (_terms_of(tf.select(F.inline_outer("_tf")))
             .groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("n").alias("total")))
 
@@ -101,13 +103,19 @@ class TfidfModel:
         joined = tf.join(vocab, tf["_term"] == vocab["_vt"], "left")
         n = F.col("_n").cast("double")
         tfw = (F.lit(1.0) + F.log(n)) if self.sublinear else n
-        raw = F.when(F.col("_idx").isNotNull(),
-                     F.struct(F.col("_idx").alias("idx"), (tfw * F.col("_idf")).alias("raw")))
-        pairs = joined.groupBy(id_col, *keep).agg(F.array_sort(F.collect_list(raw)).alias("_p"))
-        norm = F.sqrt(F.aggregate("_p", F.lit(0.0), lambda acc, p: acc + p["raw"] * p["raw"]))
+        weight = tfw * F.col("_idf")
+        known = F.col("_idx").isNotNull()
+        raw = F.when(known, F.struct(F.col("_idx").alias("idx"), weight.alias("raw")))
+        # The squared norm is summed by the same aggregation, once per row; a
+        # norm computed from the array inside the per-element lambda below
+        # would be recomputed for every element.
+        pairs = joined.groupBy(id_col, *keep).agg(
+            F.sort_array(F.collect_list(raw)).alias("_p"),
+            F.sum(F.when(known, weight * weight)).alias("_ss"))
         return pairs.select(id_col, *keep,
                             F.transform("_p", lambda p: p["idx"]).alias("indices"),
-                            F.transform("_p", lambda p: p["raw"] / norm).alias("values"))
+                            F.transform("_p", lambda p: p["raw"] / F.sqrt(F.col("_ss")))
+                            .alias("values"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the vocabulary and settings as Parquet under ``path``."""

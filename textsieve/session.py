@@ -75,3 +75,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint to the shared folder; survives executor loss."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread ``df`` over the cores when its scan yields too few partitions.
+
+    A large input already arrives in many splits and is returned untouched,
+    so at scale this adds no shuffle. A single small file can come in as a
+    handful of row groups, which would leave most cores idle during heavy
+    per-row text work; it is then hash-partitioned by ``key`` (round-robin
+    without a key) into twice the default parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(2 * cores, key) if key else df.repartition(2 * cores)
