@@ -87,6 +87,18 @@ class FittedClassifier:
             vector_to_array(F.col(self.score_from))[1].alias("score"))
 
 
+# Training rows per partition for the iterative MLlib solvers. Each iteration
+# is a Spark job over every partition, so a small training set is kept in few
+# partitions; a large one keeps as many as its size needs.
+ROWS_PER_PARTITION = 20_000
+
+
+def sized_for_iterations(data: DataFrame, n: int) -> DataFrame:
+    """``data`` coalesced (no shuffle) to about ``n / ROWS_PER_PARTITION`` partitions."""
+    want = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    return data.coalesce(want) if want < data.rdd.getNumPartitions() else data
+
+
 def _with_label_and_weight(train: DataFrame, label_col: str, labels: list,
                            balanced: bool) -> DataFrame:
     out = train.withColumn("_label", label_index(label_col, labels))
@@ -107,6 +119,7 @@ def fit_linear_svm(train: DataFrame, label_col: str, c: float = 1.0, balanced: b
     labels = sorted_labels(train, label_col)
     data = _with_label_and_weight(train, label_col, labels, balanced)
     n = data.count()
+    data = sized_for_iterations(data, n)
     params = dict(featuresCol=features_col, labelCol="_label", regParam=1.0 / (c * n),
                   standardization=False, maxIter=max_iter, tol=tol)
     if balanced:
@@ -130,6 +143,7 @@ def fit_logistic(train: DataFrame, label_col: str, c: float = 1.0, balanced: boo
     labels = sorted_labels(train, label_col)
     data = _with_label_and_weight(train, label_col, labels, balanced)
     n = data.count()
+    data = sized_for_iterations(data, n)
     params = dict(featuresCol=features_col, labelCol="_label", regParam=1.0 / (c * n),
                   elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=tol)
     if balanced:
