@@ -46,10 +46,14 @@ def word_tokens(c: Column | str) -> Column:
 
 def word_grams(c: Column | str) -> Column:
     """Word 1-grams and 2-grams (neighbouring tokens joined by one space)."""
-    tokens = word_tokens(c)
-    pairs = F.zip_with(tokens, F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(0))),
-                       lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(tokens, F.filter(pairs, lambda p: p.isNotNull()))
+    def with_pairs(tokens: Column) -> Column:
+        pairs = F.zip_with(tokens, F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(0))),
+                           lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.concat(tokens, F.filter(pairs, lambda p: p.isNotNull()))
+
+    # The one-element array binds the tokens to a lambda variable, so the
+    # token regex runs once per row rather than once per use.
+    return F.flatten(F.transform(F.array(word_tokens(c)), with_pairs))
 
 
 def grams(c: Column | str, analyzer: str) -> Column:
