@@ -14,3 +14,11 @@ The package is organised by what a module works on:
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to the executors by value, so the package
+# need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
