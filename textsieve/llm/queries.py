@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from textsieve.llm import quality, simhash
+from textsieve.llm import fertility, quality, secrets, simhash
 from textsieve.llm.tables import DOCUMENTS, LABELS
 from textsieve.tables import read_table
 
@@ -18,3 +19,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, folder, DOCUMENTS))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document, known formats also as one digest."""
+    found = secrets.find_secrets(read_table(spark, folder, DOCUMENTS))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex",
+                        F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def text_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, tokeniser measures and verdict of every document."""
+    return fertility.judge(read_table(spark, folder, DOCUMENTS), fertility.default_tokenizer())
