@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsieve.llm import fertility, quality, secrets, simhash
+from textsieve.llm import fertility, quality, secrets, simhash, substrings
 from textsieve.llm.tables import DOCUMENTS, LABELS
 from textsieve.tables import read_table
 
@@ -31,3 +31,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def text_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, tokeniser measures and verdict of every document."""
     return fertility.judge(read_table(spark, folder, DOCUMENTS), fertility.default_tokenizer())
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages met earlier, and a digest of the rest."""
+    found = substrings.remove_repeats(read_table(spark, folder, DOCUMENTS))
+    return found.select("doc_id", "n_words", "n_removed",
+                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
