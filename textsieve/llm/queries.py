@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsieve.llm import fertility, quality, secrets, simhash, substrings
-from textsieve.llm.tables import DOCUMENTS, LABELS
+from textsieve.llm import archives, fertility, quality, secrets, simhash, substrings
+from textsieve.llm.tables import DOCUMENTS, LABELS, PAGES
 from textsieve.tables import read_table
 
 
@@ -38,3 +38,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = substrings.remove_repeats(read_table(spark, folder, DOCUMENTS))
     return found.select("doc_id", "n_words", "n_removed",
                         F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, read the archives back and list their records."""
+    written = archives.write_archives(read_table(spark, folder, PAGES))
+    return archives.payloads(archives.read_archives(spark, written)).drop("payload")
