@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsieve.llm import archives, fertility, quality, secrets, simhash, substrings
+from textsieve.llm import archives, fertility, quality, secrets, simhash, substrings, url_filter
 from textsieve.llm.tables import DOCUMENTS, LABELS, PAGES
 from textsieve.tables import read_table
 
@@ -44,3 +44,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back and list their records."""
     written = archives.write_archives(read_table(spark, folder, PAGES))
     return archives.payloads(archives.read_archives(spark, written)).drop("payload")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL and the links of its host."""
+    return url_filter.judge_urls(read_table(spark, folder, PAGES))
