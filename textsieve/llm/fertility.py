@@ -132,8 +132,10 @@ def judge(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: str = "do
     found = found.withColumn("group", F.coalesce("group", F.lit("other"))).withColumn(
         "base_failed", (F.col("n_words") < 10)
         | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
-    bands = found.where("not base_failed").groupBy("group").agg(*(
-        F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_band") for m in MEASURES))
+    # Written first, so that Spark knows how small the table is when it joins.
+    bands = written(found.where("not base_failed").groupBy("group").agg(*(
+        F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_band") for m in MEASURES)),
+        "tokeniser-bands")
     slack = F.greatest(F.lit(1.0), F.sqrt(200 / F.greatest("n_tokens", F.lit(1))))
     within = F.lit(True)
     for m in MEASURES:
