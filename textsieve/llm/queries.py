@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsieve.llm import archives, fertility, quality, secrets, simhash, substrings, url_filter
-from textsieve.llm.tables import DOCUMENTS, LABELS, PAGES
+from textsieve.llm import archives, fertility, leaks, quality, secrets, simhash, substrings, url_filter
+from textsieve.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from textsieve.tables import read_table
 
 
@@ -49,3 +49,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL and the links of its host."""
     return url_filter.judge_urls(read_table(spark, folder, PAGES))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with passages of test items, exact or edited."""
+    return leaks.find_leaks(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, BENCHMARK))
