@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textsieve.llm import quality, secrets, simhash
-from textsieve.llm.tables import DOCUMENTS, LABELS, written
+from textsieve.llm import leaks, quality, secrets, simhash
+from textsieve.llm.tables import BENCHMARK, DOCUMENTS, LABELS, written
 from textsieve.tables import read_table
 
 
@@ -24,6 +24,11 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return simhash.keep_one_of_each(docs)
 
 
+def without_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop the documents that copy benchmark items."""
+    return leaks.without_leaks(docs, read_table(spark, folder, BENCHMARK))
+
+
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets inside the texts."""
     return secrets.redact_secrets(docs)
@@ -32,6 +37,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 STAGES = [
     ("quality classifier", good_documents),
     ("near duplicates", distinct_documents),
+    ("decontamination", without_test_items),
     ("secret scan", without_secrets),
 ]
 
