@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from textsieve.llm.tables import written
 
-GRAM = 5  # words that are hashed for a minimiser
+GRAM = 4  # words that are hashed for a minimiser
 ROW = ["doc_id", "row"]
 
 
@@ -81,38 +81,44 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
             yield rows
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(of, f"doc_id {kind}, row long, start int, n int, key long")
+    return docs.mapInPandas(of, f"doc_id {kind}, row int, start int, n int, key long")
 
 
 def _packed(docs: DataFrame, window: int) -> DataFrame:
     """The words of repeated runs as strings with their ``bucket``.
 
     Runs of a crowded bucket are cut into single windows, each of which has a
-    bucket of its own.
+    bucket of its own. Of equal strings in a batch only the first place leaves
+    the task, so a passage that everyone copies does not fill its bucket.
     """
+    def strings(words: list[bytes], starts, sizes, keys, crowded):
+        for start, n, key, cut in zip(starts, sizes, keys, crowded):
+            if not cut:
+                yield start, int(key), b" ".join(words[start:start + n + window - 1])
+                continue
+            for at in range(start, start + n):
+                packed = b" ".join(words[at:at + window])
+                yield at, xxhash.xxh64_intdigest(packed) - (1 << 63), packed
+
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for doc_id, row, text, runs in zip(batch["doc_id"], batch["row"], batch["text"],
-                                               batch["runs"]):
-                words = split_words(text) if runs is not None else []
-                for run in runs if runs is not None else ():
-                    start, n, key = run["start"], run["n"], run["key"]
-                    if not run["crowded"]:
-                        packed = b" ".join(words[start:start + n + window - 1])
-                        found.append((doc_id, row, start, key, packed))
-                        continue
-                    for at in range(start, start + n):
-                        packed = b" ".join(words[at:at + window])
-                        key = xxhash.xxh64_intdigest(packed) - (1 << 63)
-                        found.append((doc_id, row, at, key, packed))
-            yield pd.DataFrame(found, columns=["doc_id", "row", "start", "bucket", "packed"])
+            batch = batch[batch["keys"].notna()]
+            ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
+            first = {}
+            for doc_id, row, text, *runs in zip(ids, *(batch[c] for c in (
+                    "row", "text", "starts", "sizes", "keys", "crowded"))):
+                for start, key, packed in strings(split_words(text), *runs):
+                    place = (doc_id is not None, doc_id, start, row)
+                    if place < first.get((key, packed), (2,)):
+                        first[key, packed] = place
+            yield pd.DataFrame([(*place[1:], *found) for found, place in first.items()],
+                               columns=["doc_id", "start", "row", "bucket", "packed"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(of, f"doc_id {kind}, row long, start int, bucket long, packed binary")
+    return docs.mapInPandas(of, f"doc_id {kind}, start int, row int, bucket long, packed binary")
 
 
-def _new_windows(firsts: DataFrame, window: int) -> DataFrame:
+def _new_windows(strings: DataFrame, window: int) -> DataFrame:
     """Runs of windows (``start``, ``n``) that no earlier place has.
 
     Expects the strings of a bucket together, in the order of their places, and
@@ -141,8 +147,8 @@ def _new_windows(firsts: DataFrame, window: int) -> DataFrame:
                     found.append((doc_id, row, start + since, len(words) - window + 1 - since))
             yield pd.DataFrame(found, columns=["doc_id", "row", "start", "n"])
 
-    kind = firsts.schema["doc_id"].dataType.simpleString()
-    return firsts.mapInPandas(of, f"doc_id {kind}, row long, start int, n int")
+    kind = strings.schema["doc_id"].dataType.simpleString()
+    return strings.mapInPandas(of, f"doc_id {kind}, row int, start int, n int")
 
 
 def _without_repeats(docs: DataFrame, window: int) -> DataFrame:
@@ -150,14 +156,14 @@ def _without_repeats(docs: DataFrame, window: int) -> DataFrame:
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for text, runs, new in zip(batch["text"], batch["runs"], batch["new"]):
+            for text, starts, sizes, new in zip(*(batch[c] for c in ("text", "starts", "sizes", "new"))):
                 words = split_words(text)
-                if runs is None:
+                if starts is None:
                     found.append((len(words), 0, b" ".join(words).decode()))
                     continue
                 old = np.zeros(len(words) + 1, bool)
-                for run in runs:
-                    old[run["start"]:run["start"] + run["n"]] = True
+                for start, n in zip(starts, sizes):
+                    old[start:start + n] = True
                 for run in new if new is not None else ():
                     old[run["start"]:run["start"] + run["n"]] = False
                 edges = np.zeros(len(words) + window + 1, "i8")
@@ -188,25 +194,24 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     before all others.
 
     Only minimisers with more than one run can hold repeats, so a first pass
-    moves plain numbers, and only the words of repeated runs travel. Equal
-    strings are merged on the way. The windows of a minimiser with over
+    moves plain numbers, and only the words of repeated runs travel. The windows of a minimiser with over
     ``crowded`` runs are spread over buckets of their own.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row"),
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.hash(text).alias("row"),
                        F.col(text).alias("text"))
     found = written(_runs(rows, window), "window-runs")
     repeated = found.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
-    runs = (found.join(repeated, "key").groupBy(*ROW).agg(F.collect_list(F.struct(
-        "start", "n", "key", (F.col("times") > crowded).alias("crowded"))).alias("runs")))
+    lists = {"starts": F.col("start"), "sizes": F.col("n"), "keys": F.col("key"),
+             "crowded": F.col("times") > crowded}
+    runs = found.join(repeated, "key").groupBy(*ROW).agg(*(
+        F.collect_list(c).alias(name) for name, c in lists.items()))
 
     same = lambda other: rows["doc_id"].eqNullSafe(other["doc_id"]) & (rows["row"] == other["row"])
-    marked = rows.join(runs, same(runs), "left").select(rows["*"], "runs")
-    firsts = (_packed(marked, window).groupBy("bucket", "packed")
-              .agg(F.min(F.struct("doc_id", "start", "row")).alias("first"))
-              .select("bucket", "packed", "first.*")
-              .repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start", "row"))
-    new = (_new_windows(firsts, window).groupBy(*ROW)
+    marked = rows.join(runs, same(runs), "left").select(rows["*"], *lists)
+    strings = (_packed(marked, window).repartition("bucket")
+               .sortWithinPartitions("bucket", "doc_id", "start", "row"))
+    new = (_new_windows(strings, window).groupBy(*ROW)
            .agg(F.collect_list(F.struct("start", "n")).alias("new")))
     return _without_repeats(
         rows.join(runs, same(runs), "left").join(new, same(new), "left")
-        .select(rows["*"], "runs", "new"), window)
+        .select(rows["*"], *lists, "new"), window)
