@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsieve.llm import archives, fertility, leaks, quality, secrets, simhash, substrings, url_filter
+from textsieve.llm import archives, fertility, html_text, leaks, quality, secrets, simhash, substrings, url_filter
 from textsieve.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from textsieve.tables import read_table
 
@@ -54,3 +54,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with passages of test items, exact or edited."""
     return leaks.find_leaks(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, BENCHMARK))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length."""
+    found = html_text.extract_text(read_table(spark, folder, PAGES))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
