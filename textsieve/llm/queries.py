@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsieve.llm import archives, fertility, html_text, leaks, quality, secrets, simhash, substrings, url_filter
+from textsieve.llm import archives, fertility, html_text, leaks, pieces, quality, secrets, simhash, substrings, url_filter
 from textsieve.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from textsieve.tables import read_table
 
@@ -60,3 +60,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page and its length."""
     found = html_text.extract_text(read_table(spark, folder, PAGES))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to its exact text."""
+    model = pieces.default_model()
+    docs = read_table(spark, folder, DOCUMENTS).select(
+        "doc_id", "text", pieces.encode(F.col("text"), model).alias("token_ids"))
+    return docs.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
+                       pieces.decode(F.col("token_ids"), model).eqNullSafe(F.col("text")).alias("restored"))

@@ -84,30 +84,39 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInPandas(of, f"doc_id {kind}, row int, start int, n int, key long")
 
 
+def _starts_and_sizes(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First window and number of windows of marked runs."""
+    return marks >> 32, (marks & 0xFFFFFFFF) >> 1
+
+
 def _packed(docs: DataFrame, window: int) -> DataFrame:
-    """The words of repeated runs as strings with their ``bucket``.
+    """The words of marked runs as strings with their ``bucket``.
 
     Runs of a crowded bucket are cut into single windows, each of which has a
     bucket of its own. Of equal strings in a batch only the first place leaves
     the task, so a passage that everyone copies does not fill its bucket.
     """
-    def strings(words: list[bytes], starts, sizes, keys, crowded):
-        for start, n, key, cut in zip(starts, sizes, keys, crowded):
-            if not cut:
-                yield start, int(key), b" ".join(words[start:start + n + window - 1])
+    def strings(text: str, marks: np.ndarray, codes: WordCodes):
+        words = split_words(text)
+        starts, _, keys = packed_runs(np.fromiter(map(codes.__getitem__, words), "u8", len(words)), window)
+        own, sizes = _starts_and_sizes(marks)
+        keys = keys[np.searchsorted(starts, own)]
+        for start, n, key, crowded in zip(*(x.tolist() for x in (own, sizes, keys, marks & 1))):
+            if not crowded:
+                yield start, key, b" ".join(words[start:start + n + window - 1])
                 continue
             for at in range(start, start + n):
                 packed = b" ".join(words[at:at + window])
                 yield at, xxhash.xxh64_intdigest(packed) - (1 << 63), packed
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = WordCodes()
         for batch in batches:
-            batch = batch[batch["keys"].notna()]
+            batch = batch[batch["marks"].notna()]
             ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
             first = {}
-            for doc_id, row, text, *runs in zip(ids, *(batch[c] for c in (
-                    "row", "text", "starts", "sizes", "keys", "crowded"))):
-                for start, key, packed in strings(split_words(text), *runs):
+            for doc_id, row, text, marks in zip(ids, batch["row"], batch["text"], batch["marks"]):
+                for start, key, packed in strings(text, marks, codes):
                     place = (doc_id is not None, doc_id, start, row)
                     if place < first.get((key, packed), (2,)):
                         first[key, packed] = place
@@ -156,13 +165,13 @@ def _without_repeats(docs: DataFrame, window: int) -> DataFrame:
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for text, starts, sizes, new in zip(*(batch[c] for c in ("text", "starts", "sizes", "new"))):
+            for text, marks, new in zip(batch["text"], batch["marks"], batch["new"]):
                 words = split_words(text)
-                if starts is None:
+                if marks is None:
                     found.append((len(words), 0, b" ".join(words).decode()))
                     continue
                 old = np.zeros(len(words) + 1, bool)
-                for start, n in zip(starts, sizes):
+                for start, n in zip(*_starts_and_sizes(marks)):
                     old[start:start + n] = True
                 for run in new if new is not None else ():
                     old[run["start"]:run["start"] + run["n"]] = False
@@ -201,17 +210,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                        F.col(text).alias("text"))
     found = written(_runs(rows, window), "window-runs")
     repeated = found.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
-    lists = {"starts": F.col("start"), "sizes": F.col("n"), "keys": F.col("key"),
-             "crowded": F.col("times") > crowded}
-    runs = found.join(repeated, "key").groupBy(*ROW).agg(*(
-        F.collect_list(c).alias(name) for name, c in lists.items()))
+    # One number for each run keeps this shuffle small: start, size and whether it is crowded.
+    mark = (F.shiftleft(F.col("start").cast("long"), 32) + 2 * F.col("n")
+            + (F.col("times") > crowded).cast("int"))
+    marked = found.join(repeated, "key").groupBy(*ROW).agg(F.collect_list(mark).alias("marks"))
 
     same = lambda other: rows["doc_id"].eqNullSafe(other["doc_id"]) & (rows["row"] == other["row"])
-    marked = rows.join(runs, same(runs), "left").select(rows["*"], *lists)
-    strings = (_packed(marked, window).repartition("bucket")
+    with_marks = rows.join(marked, same(marked), "left")
+    strings = (_packed(with_marks.select(rows["*"], "marks"), window).repartition("bucket")
                .sortWithinPartitions("bucket", "doc_id", "start", "row"))
     new = (_new_windows(strings, window).groupBy(*ROW)
            .agg(F.collect_list(F.struct("start", "n")).alias("new")))
     return _without_repeats(
-        rows.join(runs, same(runs), "left").join(new, same(new), "left")
-        .select(rows["*"], *lists, "new"), window)
+        with_marks.join(new, same(new), "left").select(rows["*"], "marks", "new"), window)
