@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textsieve.llm import leaks, quality, secrets, simhash
+from textsieve.llm import leaks, pieces, quality, secrets, simhash
 from textsieve.llm.tables import BENCHMARK, DOCUMENTS, LABELS, written
 from textsieve.tables import read_table
 
@@ -34,11 +34,17 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return secrets.redact_secrets(docs)
 
 
+def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Encode the texts as token ids."""
+    return pieces.encode_documents(docs, pieces.default_model())
+
+
 STAGES = [
     ("quality classifier", good_documents),
     ("near duplicates", distinct_documents),
     ("decontamination", without_test_items),
     ("secret scan", without_secrets),
+    ("piece encoding", token_ids),
 ]
 
 
