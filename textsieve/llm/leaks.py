@@ -73,7 +73,7 @@ def _passages(docs: DataFrame, items: list[list[str]], length: int) -> DataFrame
                 words = words_of(text)
                 seeds = _seeds(np.fromiter(map(codes.get, words, repeat(0)), "u8", len(words)), length)
                 at = np.flatnonzero(seeds)
-                at = at[np.isin(seeds[at], known)] if len(at) else at
+                at = at[known[np.searchsorted(known[:-1], seeds[at])] == seeds[at]] if len(known) else at[:0]
                 if not len(at):
                     continue
                 for own in np.split(at, np.flatnonzero(np.diff(at) > reach) + 1):
