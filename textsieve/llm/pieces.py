@@ -25,7 +25,8 @@ SPACE = "▁"  # stands for a space in piece tables
 WORD = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 STEP_COST = 5.0
-GROUP = 20_000  # words that one table of edges covers
+GROUP = 8_000  # words that one table of edges covers
+SLICE = 4_000_000  # characters of texts that share one list of distinct words
 
 
 def default_model() -> str:
@@ -130,7 +131,13 @@ class PieceTable:
         return out
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        """Ids of whole texts; each distinct word of the batch is encoded once."""
+        """Ids of whole texts, in slices that keep the memory bounded."""
+        ends = np.cumsum([len(t or "") for t in texts]) // SLICE
+        cuts = np.flatnonzero(np.diff(ends)) + 1
+        return [ids for a, b in zip([0, *cuts], [*cuts, len(texts)]) for ids in self._encode(texts[a:b])]
+
+    def _encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """Ids of whole texts; each distinct word is encoded once."""
         numbers: dict[str, int] = defaultdict(lambda: len(numbers))
         spelt = [None if t is None else np.fromiter(
             map(numbers.__getitem__, WORD.findall(f" {t}" if t else "")), "i4") for t in texts]
