@@ -30,11 +30,11 @@ def test_term_counts_need_no_shuffle(spark, small):
     assert "Exchange" not in plan(term_counts(posts, "row_id", "tweet_text", CHAR))
 
 
-def test_transform_shuffles_text_once(spark, small):
+def test_transform_shuffles_nothing(spark, small):
     posts = spark.read.parquet(f"{small}/posts_train.parquet")
     model = fit_tfidf(posts, "tweet_text", CHAR)
     p = plan(model.transform(posts))
-    assert p.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in p
+    assert "Exchange" not in p and "Join" not in p
 
 
 def test_group_limit_before_shuffle(spark):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textsieve.functions import text as T
-from textsieve.functions.slang import expand_slang_join, slang_map
+from textsieve.functions.slang import slang_map
 
 # Slang dictionary rows for the tests (a few real entries plus an emoticon).
 DICT = [("xq", "porque", "abreviatura"), ("tqm", "te quiero mucho", "abreviatura"),
@@ -76,13 +76,11 @@ def test_full_clean_order(spark, slang):
     assert one(spark, lambda c: T.clean_text(c, slang), None) is None
 
 
-def test_join_expansion_matches_map(spark, slang):
-    rows = [(1, "¿xq? tqm"), (2, None), (3, ""), (4, ":( mía XQ mia"), (5, "a  b")]
-    df = spark.createDataFrame(rows, "id long, t string")
-    dictionary = spark.createDataFrame(DICT, "term string, expansion string, category string")
-    by_join = {r.id: r.o for r in expand_slang_join(df, "id", "t", "o", dictionary).collect()}
-    by_map = {r.id: r.o for r in df.select("id", T.expand_slang("t", slang).alias("o")).collect()}
-    assert by_join == by_map
+def test_large_dictionary_cleans_every_term(spark):
+    terms = spark.range(25_000).selectExpr("concat('t', id) AS term", "concat('x y', id) AS expansion")
+    rows = spark.range(0, 25_000, 97).selectExpr("id", "concat('¿T', id, '? t', id, 'z') AS t")
+    got = rows.select("id", T.clean_text("t", slang_map(terms)).alias("o")).collect()
+    assert len(got) == 258 and all(r.o == f"x y{r.id} t{r.id}z" for r in got)
 
 
 def test_text_length_counts_code_points(spark):

@@ -1,15 +1,11 @@
-"""Slang dictionary as a Spark map, with a join-based path for large ones."""
+"""Slang dictionaries as Spark columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsieve.functions.text import WORD, token_key, whitespace_tokens
-
-# Above this many usable terms the dictionary is applied with a join rather
-# than inlined into the plan as a map literal.
-MAX_INLINE_TERMS = 20_000
+from textsieve.functions.text import WORD, slang_bucket, token_key, whitespace_tokens
 
 
 def matchable_terms(dictionary: DataFrame, term_col: str = "term",
@@ -27,54 +23,21 @@ def matchable_terms(dictionary: DataFrame, term_col: str = "term",
 
 
 def slang_map(dictionary: DataFrame, term_col: str = "term",
-              expansion_col: str = "expansion",
-              max_terms: int = MAX_INLINE_TERMS) -> Column:
-    """Map literal ``term -> expansion`` built from a dictionary table.
-
-    The dictionary is read once on the driver, after checking that it holds
-    at most ``max_terms`` usable terms; larger dictionaries must go through
-    :func:`expand_slang_join`.
-    """
-    terms = matchable_terms(dictionary, term_col, expansion_col)
-    head = terms.limit(max_terms + 1).collect()
-    if len(head) > max_terms:
-        raise ValueError(
-            f"dictionary has more than {max_terms} terms; use expand_slang_join")
-    pairs = {r["term"]: r["expansion"] for r in head}
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    keys = sorted(pairs)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(pairs[k]) for k in keys]))
-
-
-def expand_slang_join(df: DataFrame, id_col: str, text_col: str, out_col: str,
-                      dictionary: DataFrame, term_col: str = "term",
-                      expansion_col: str = "expansion") -> DataFrame:
-    """Slang expansion as a join, for dictionaries too large to inline.
+              expansion_col: str = "expansion") -> Column:
+    """The dictionary as one literal: small maps ``term -> expansion`` by hash of the term.
 
-    Tokens are exploded with their position, looked up with an equi-join on
-    the token key, and put back together per row. Rows are first clustered by
-    ``id_col`` so the regrouping needs no second shuffle. ``id_col`` must be
-    unique.
+    A lookup reads a map of a few terms whatever the size of the dictionary, so
+    cleaning stays a map over the rows. The dictionary is a list that people
+    keep; it is read on the driver.
     """
     terms = matchable_terms(dictionary, term_col, expansion_col)
-    clustered = df.repartition(id_col)
-    tokens = (clustered
-              .select(id_col, F.posexplode(whitespace_tokens(text_col)).alias("pos", "tok"))
-              .withColumn("key", token_key(F.col("tok"))))
-    looked = tokens.join(terms, tokens["key"] == terms["term"], "left")
-    rebuilt = (looked
-               .groupBy(id_col)
-               .agg(F.array_join(
-                   F.transform(
-                       F.array_sort(F.collect_list(F.struct(
-                           "pos", F.coalesce("expansion", "tok").alias("w")))),
-                       lambda s: s["w"]), " ").alias(out_col)))
-    return (clustered
-            .join(rebuilt, id_col, "left")
-            .withColumn(out_col, F.when(F.col(text_col).isNull(), F.lit(None))
-                        .otherwise(F.coalesce(F.col(out_col), F.lit("")))))
+    buckets = max(1, terms.count() // 4)
+    found = (terms.groupBy(slang_bucket(F.col("term"), F.lit(buckets)).alias("b"))
+             .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct(
+                 "term", F.coalesce("expansion", F.lit("")))))).alias("m")).collect())
+    maps = dict((r["b"], r["m"]) for r in found)
+    text = "[" + ",".join(maps.get(i, "{}") for i in range(buckets)) + "]"
+    return F.from_json(F.lit(text), "array<map<string,string>>")
 
 
 def slang_hits(df: DataFrame, id_col: str, text_col: str,
@@ -87,4 +50,4 @@ def slang_hits(df: DataFrame, id_col: str, text_col: str,
     return tokens.join(terms, "term", "inner")
 
 
-__all__ = ["slang_map", "expand_slang_join", "matchable_terms", "slang_hits"]
+__all__ = ["slang_map", "matchable_terms", "slang_hits"]

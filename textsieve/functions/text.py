@@ -70,17 +70,25 @@ def token_key(token: Column) -> Column:
     return F.regexp_replace(token, NON_WORD, "")
 
 
+def slang_bucket(key: Column, buckets: Column) -> Column:
+    """Which of several small maps holds a term."""
+    return F.pmod(F.hash(key), buckets)
+
+
 def expand_slang(c: Column | str, slang: Column) -> Column:
     """Replace whole whitespace tokens whose key is a dictionary term.
 
-    ``slang`` is a map column from term to expansion (see
-    ``textsieve.functions.slang.slang_map``). A hit replaces the token with
+    ``slang`` is a dictionary column made by
+    ``textsieve.functions.slang.slang_map``. A hit replaces the token with
     its punctuation (``¿xq?`` -> ``porque``); a miss keeps the token. Tokens
     are joined with single spaces.
     """
-    tokens = whitespace_tokens(c)
-    replaced = F.transform(
-        tokens, lambda t: F.coalesce(F.try_element_at(slang, token_key(t)), t))
+    def expansion(key: Column) -> Column:
+        return F.try_element_at(F.get(slang, slang_bucket(key, F.size(slang))), key)
+
+    # The one-element array binds the key, so that it is computed once a token.
+    replaced = F.transform(whitespace_tokens(c), lambda t: F.coalesce(
+        F.get(F.transform(F.array(token_key(t)), expansion), F.lit(0)), t))
     return F.array_join(replaced, " ")
 
 

@@ -15,12 +15,9 @@ from pyspark.ml.classification import (LinearSVC, LogisticRegression, OneVsRest,
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from textsieve.operators.features import long_weights
-
-# Most distinct labels a classification problem may have.
-MAX_CLASSES = 1_000
+from textsieve.session import stored
 
 SVM_BALANCED = "svm_balanced"
 SVM_BASELINE = "svm_baseline"
@@ -33,25 +30,19 @@ def balanced_weights(df: DataFrame, label_col: str = "class",
                      out_col: str = "weight") -> DataFrame:
     """Rows with a label, each weighted ``n / (k * n_class)``.
 
-    The per-class counts form a table of k rows; the window over it and the
-    broadcast join back are sized by the number of classes, not by the data.
+    The counts per class are written first, so that Spark sees the size of the
+    table and picks the join by it.
     """
     labelled = df.where(F.col(label_col).isNotNull())
-    counts = labelled.groupBy(label_col).agg(F.count(F.lit(1)).alias("_nc"))
-    everything = Window.partitionBy()
-    factors = counts.select(
-        label_col,
-        (F.sum("_nc").over(everything) / (F.count(F.lit(1)).over(everything) * F.col("_nc")))
-        .alias(out_col))
-    return labelled.join(F.broadcast(factors), label_col)
+    counts = stored(labelled.groupBy(label_col).agg(F.count(F.lit(1)).alias("_nc")), "class_counts")
+    whole = counts.agg(F.sum("_nc").alias("_n"), F.count(F.lit(1)).alias("_k")).first()
+    factors = counts.select(label_col, ((whole["_n"] or 0) / (whole["_k"] * F.col("_nc"))).alias(out_col))
+    return labelled.join(factors, label_col)
 
 
 def sorted_labels(df: DataFrame, label_col: str) -> list:
-    """Distinct non-NULL labels in sorted order (at most ``MAX_CLASSES``)."""
-    rows = (df.where(F.col(label_col).isNotNull()).select(label_col).distinct()
-            .limit(MAX_CLASSES + 1).collect())
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct labels")
+    """Distinct non-NULL labels in sorted order: the classes of the model."""
+    rows = df.where(F.col(label_col).isNotNull()).select(label_col).distinct().collect()
     labels = sorted(r[0] for r in rows)
     if len(labels) < 2:
         raise ValueError("training needs at least two classes")
@@ -87,18 +78,6 @@ class FittedClassifier:
             vector_to_array(F.col(self.score_from))[1].alias("score"))
 
 
-# Training rows per partition for the iterative MLlib solvers. Each iteration
-# is a Spark job over every partition, so a small training set is kept in few
-# partitions; a large one keeps as many as its size needs.
-ROWS_PER_PARTITION = 20_000
-
-
-def sized_for_iterations(data: DataFrame, n: int) -> DataFrame:
-    """``data`` coalesced (no shuffle) to about ``n / ROWS_PER_PARTITION`` partitions."""
-    want = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    return data.coalesce(want) if want < data.rdd.getNumPartitions() else data
-
-
 def _with_label_and_weight(train: DataFrame, label_col: str, labels: list,
                            balanced: bool) -> DataFrame:
     out = train.withColumn("_label", label_index(label_col, labels))
@@ -119,7 +98,6 @@ def fit_linear_svm(train: DataFrame, label_col: str, c: float = 1.0, balanced: b
     labels = sorted_labels(train, label_col)
     data = _with_label_and_weight(train, label_col, labels, balanced)
     n = data.count()
-    data = sized_for_iterations(data, n)
     params = dict(featuresCol=features_col, labelCol="_label", regParam=1.0 / (c * n),
                   standardization=False, maxIter=max_iter, tol=tol)
     if balanced:
@@ -143,7 +121,6 @@ def fit_logistic(train: DataFrame, label_col: str, c: float = 1.0, balanced: boo
     labels = sorted_labels(train, label_col)
     data = _with_label_and_weight(train, label_col, labels, balanced)
     n = data.count()
-    data = sized_for_iterations(data, n)
     params = dict(featuresCol=features_col, labelCol="_label", regParam=1.0 / (c * n),
                   elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=tol)
     if balanced:
@@ -153,14 +130,17 @@ def fit_logistic(train: DataFrame, label_col: str, c: float = 1.0, balanced: boo
 
 
 def fit_random_forest(train: DataFrame, label_col: str, num_trees: int = 100, seed: int = 42,
-                      max_depth: int = 30, max_bins: int = 32,
-                      features_col: str = "features") -> FittedClassifier:
+                      max_depth: int = 30, max_bins: int = 32, features_col: str = "features",
+                      id_col: str = "row_id", parts: int = 64) -> FittedClassifier:
     """Random forest of Gini trees on bootstrap samples, sqrt features per split.
 
-    MLlib caps the depth at 30; thresholds are binned into ``max_bins``.
+    MLlib caps the depth at 30; thresholds are binned into ``max_bins``. It draws
+    its samples by partition and row, so the rows are dealt by id into ``parts``
+    sorted partitions: equal data and seed give equal trees.
     """
     labels = sorted_labels(train, label_col)
-    data = train.withColumn("_label", label_index(label_col, labels))
+    data = (train.withColumn("_label", label_index(label_col, labels))
+            .repartition(parts, id_col).sortWithinPartitions(id_col))
     rf = RandomForestClassifier(featuresCol=features_col, labelCol="_label", numTrees=num_trees,
                                 seed=seed, featureSubsetStrategy="sqrt", impurity="gini",
                                 maxDepth=max_depth, maxBins=max_bins, bootstrap=True,
@@ -185,15 +165,14 @@ class NaiveBayesModel:
                 keep: tuple[str, ...] = ()) -> DataFrame:
         """``(id, *keep, predicted, score)`` from ``(id, indices, values)`` rows.
 
-        Each row's terms are joined to the broadcast term table and summed per
+        Each row's terms are joined to the term table and summed per
         class; a row without known terms is scored by the priors alone.
         predicted is the arg-max (ties to the first label), score the softmax
         probability of the second label.
         """
         k = len(self.labels)
         terms = long_weights(arrays, id_col, keep)
-        theta = F.broadcast(self.log_theta)
-        joined = terms.join(theta, "idx", "left")
+        joined = terms.join(self.log_theta, "idx", "left")
         sums = [F.sum(F.col("weight") * F.coalesce(F.col("lt")[c], F.lit(0.0))).alias(f"_s{c}")
                 for c in range(k)]
         per_row = joined.groupBy(id_col, *keep).agg(*sums)
@@ -234,7 +213,4 @@ def fit_naive_bayes(train_arrays: DataFrame, label_col: str, vocab_size: int,
     lt = F.array(*[F.log((F.coalesce(F.col("_m")[c], F.lit(0.0)) + alpha) / F.lit(denom[c]))
                    for c in range(k)])
     theta = grid.join(pivot, "idx", "left").select("idx", lt.alias("lt"))
-    rows = theta.collect()
-    log_theta = spark.createDataFrame([(r["idx"], list(r["lt"])) for r in rows],
-                                      "idx int, lt array<double>")
-    return NaiveBayesModel(labels, log_prior, log_theta)
+    return NaiveBayesModel(labels, log_prior, stored(theta, "naive_bayes_terms"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from textsieve.operators.sampling import seeded_hash
+from textsieve.session import stored
 
 # Score ranges per group used to spread the exact AUC prefix sums.
 AUC_BUCKETS = 256
@@ -129,7 +130,9 @@ def positive_scores(preds: DataFrame, group: tuple[str, ...] = ("model_name",),
                     id_col: str = "row_id", real: str = "real",
                     predicted: str = "predicted", score: str = "score") -> DataFrame:
     """``(group, id, y_true, score)`` for rows with both a truth and a score."""
-    pos = positive_labels(preds, group, real, predicted)
+    # Written first: Spark then knows that it joins a row per group, and does not
+    # deal all predictions out by group.
+    pos = stored(positive_labels(preds, group, real, predicted), "positive_labels")
     scored = preds.where(F.col(real).isNotNull() & F.col(score).isNotNull())
     return (scored.join(pos, list(group), "left")
             .select(*group, id_col,
@@ -151,8 +154,8 @@ def roc_auc(scores: DataFrame, group: tuple[str, ...] = ("model_name",),
     per_score = (scores.groupBy(*group, F.col(score).alias("s"))
                  .agg(F.sum(F.col(y)).alias("pos"), F.sum(1 - F.col(y)).alias("neg")))
     probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    bounds = per_score.groupBy(*group).agg(
-        F.percentile_approx("s", probs, 10000).alias("_bounds"))
+    bounds = stored(per_score.groupBy(*group).agg(
+        F.percentile_approx("s", probs, 10000).alias("_bounds")), "score_ranges")
     bucketed = (per_score.join(bounds, list(group))
                 .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("s"))))
                 .drop("_bounds"))

@@ -3,24 +3,22 @@
 Fitting reads the corpus once: each row counts its own grams (no shuffle),
 the counts are exploded and aggregated per term with map-side partial
 aggregation, and the kept vocabulary (at most ``max_features`` terms) is
-collected as the model state. Transforming clusters the narrow
-``(id, text)`` projection by id once; the lookup is a broadcast join against
-the capped vocabulary, and the per-row normalisation runs inside that
-clustering without a further exchange.
+collected as the model state. Transforming is a map over the rows.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass, field
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textsieve.functions.ngrams import CHAR, grams, with_term_frequencies
-from textsieve.session import spread
 
 DEFAULT_MAX_FEATURES = 10_000
 
@@ -40,7 +38,7 @@ def term_counts(df: DataFrame, id_col: str, text_col: str, analyzer: str = CHAR)
 
 def vocabulary_stats(df: DataFrame, text_col: str, analyzer: str = CHAR) -> DataFrame:
     """``(term, df, total)`` over the corpus: document frequency and raw count."""
-    tf = with_term_frequencies(spread(df.select(text_col)), grams(text_col, analyzer), "_tf")
+    tf = with_term_frequencies(df.select(text_col), grams(text_col, analyzer), "_tf")
     return (_terms_of(tf.select(F.inline_outer("_tf")))
             .groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("n").alias("total")))
 
@@ -84,37 +82,23 @@ class TfidfModel:
         return self._vocab
 
     def transform(self, df: DataFrame, id_col: str = "row_id", text_col: str = "tweet_text",
-                  keep: tuple[str, ...] = (), cluster: bool = True) -> DataFrame:
+                  keep: tuple[str, ...] = ()) -> DataFrame:
         """``(id, *keep, indices, values)``: sorted term indices and unit-norm weights.
 
-        ``id_col`` must be unique. A row without known terms keeps empty
-        arrays. ``cluster=False`` skips the clustering by id for inputs that
-        are already hash-partitioned by it.
+        A row without known terms keeps empty arrays. Rows are counted and
+        weighted in place; nothing is shuffled.
         """
-        docs = df.select(id_col, text_col, *keep)
-        if cluster:
-            docs = docs.repartition(id_col)
-        tf = (with_term_frequencies(docs, grams(text_col, self.analyzer), "_tf")
-              .select(id_col, *keep, F.inline_outer("_tf"))
-              .withColumnRenamed("term", "_term").withColumnRenamed("n", "_n"))
-        vocab = F.broadcast(self.vocabulary(df.sparkSession).select(
-            F.col("term").alias("_vt"), F.col("idx").alias("_idx"), F.col("idf").alias("_idf")))
-        joined = tf.join(vocab, tf["_term"] == vocab["_vt"], "left")
-        n = F.col("_n").cast("double")
-        tfw = (F.lit(1.0) + F.log(n)) if self.sublinear else n
-        weight = tfw * F.col("_idf")
-        known = F.col("_idx").isNotNull()
-        raw = F.when(known, F.struct(F.col("_idx").alias("idx"), weight.alias("raw")))
-        # The squared norm is summed by the same aggregation, once per row; a
-        # norm computed from the array inside the per-element lambda below
-        # would be recomputed for every element.
-        pairs = joined.groupBy(id_col, *keep).agg(
-            F.sort_array(F.collect_list(raw)).alias("_p"),
-            F.sum(F.when(known, weight * weight)).alias("_ss"))
-        return pairs.select(id_col, *keep,
-                            F.transform("_p", lambda p: p["idx"]).alias("indices"),
-                            F.transform("_p", lambda p: p["raw"] / F.sqrt(F.col("_ss")))
-                            .alias("values"))
+        counter = CountVectorizerModel.from_vocabulary(self.terms, inputCol="_grams", outputCol="_counts")
+        counted = counter.transform(df.select(id_col, *keep, grams(text_col, self.analyzer).alias("_grams")))
+        found = F.unwrap_udt("_counts")
+        idf = F.from_json(F.lit(json.dumps(self.idf())), "array<double>")
+        tf = (lambda n: F.lit(1.0) + F.log(n)) if self.sublinear else (lambda n: n)
+        raw = F.zip_with(found["indices"], found["values"], lambda i, n: tf(n) * F.get(idf, i))
+        weighted = counted.select(id_col, *keep, found["indices"].alias("indices"), raw.alias("_raw"))
+        # The norm is bound by the last step of the sum, once for the whole row.
+        unit = F.aggregate("_raw", F.lit(0.0), lambda s, w: s + w * w,
+                           lambda s: F.transform("_raw", lambda w: w / F.sqrt(s)))
+        return weighted.select(id_col, *keep, "indices", unit.alias("values"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the vocabulary and settings as Parquet under ``path``."""

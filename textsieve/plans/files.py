@@ -37,16 +37,11 @@ def csv_sink_bom(spark: SparkSession, folder: str, out_dir: str | None = None) -
 
 
 def csv_sink(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write posts as UTF-8 CSV without BOM in overwrite mode, and read them back.
-
-    The export runs twice into the same folder to show that a rerun replaces
-    the earlier files rather than adding to them.
-    """
+    """Write posts as UTF-8 CSV without BOM in overwrite mode, and read them back."""
     path = (out_dir or run_dir(spark, "csv_sink")) + "/posts"
     posts = read_table(spark, folder, POSTS_TRAIN).select(
         "row_id", "tweet_text", "class", "source_file")
     write_csv(posts, path, bom=False, mode="overwrite")
-    write_csv(posts, path, bom=False, mode="overwrite")
     return read_csv(spark, path, {"row_id": "bigint"}, ROUND_TRIP_TOKENS)
 
 
@@ -74,7 +69,7 @@ def profile_clean_job(spark: SparkSession, folder: str, out_dir: str | None = No
     rows are kept.
     """
     out = out_dir or run_dir(spark, "profile_clean_job")
-    posts = read_table(spark, folder, POSTS_TRAIN).persist()
+    posts = read_table(spark, folder, POSTS_TRAIN)
     profiles = {
         "table_overview": P.table_overview(posts),
         "null_counts": P.null_counts(posts),

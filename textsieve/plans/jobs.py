@@ -14,7 +14,7 @@ from textsieve.operators import evaluation as E
 from textsieve.operators.features import fit_tfidf, to_vectors
 from textsieve.operators.profiling import class_distribution
 from textsieve.operators.sampling import sample_rows, stratified_split
-from textsieve.session import run_dir
+from textsieve.session import run_dir, stored
 from textsieve.sources.csv import write_csv
 from textsieve.tables import POSTS_TEST, POSTS_TRAIN, SLANG_TERMS, read_table
 
@@ -24,16 +24,15 @@ SPLIT = ("split",)
 def repair_and_clean(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
     """Repair and clean both post tables, writing repaired and cleaned CSV with BOM.
 
-    Returns the cleaned tables (all columns plus ``tweet_text_clean``),
-    persisted so the files and later steps share one computation.
+    Returns the cleaned tables (all columns plus ``tweet_text_clean``) as they
+    were stored, so the files and later steps share one computation.
     """
     slang = slang_map(read_table(spark, folder, SLANG_TERMS))
     result = {}
     for name, table in (("train", POSTS_TRAIN), ("test", POSTS_TEST)):
-        repaired = repair_string_columns(read_table(spark, folder, table)).persist()
-        write_csv(repaired, f"{out}/repaired_{name}", bom=True)
-        cleaned = repaired.withColumn("tweet_text_clean",
-                                      clean_text("tweet_text", slang)).persist()
+        cleaned = stored(repair_string_columns(read_table(spark, folder, table)).withColumn(
+            "tweet_text_clean", clean_text("tweet_text", slang)), f"cleaned_{name}")
+        write_csv(cleaned.drop("tweet_text_clean"), f"{out}/repaired_{name}", bom=True)
         write_csv(cleaned, f"{out}/cleaned_{name}", bom=True)
         result[name] = cleaned
     return result
@@ -61,18 +60,18 @@ def train_evaluate_job(spark: SparkSession, folder: str, out_dir: str | None = N
                        seed: int = 42) -> DataFrame:
     """Whole training job; returns accuracy, weighted F1 and AUC per split.
 
-    Steps: repair and clean both tables (CSV copies written); labels with a
-    missing-value token count as missing and are left out (their count is
-    written); an exact stratified 80/20 split of the labelled training posts;
+    Steps: repair and clean both tables (CSV copies written); test labels with
+    a missing-value token count as missing; rows without a label are left out
+    (their count is written); an exact stratified 80/20 split of the labelled training posts;
     character TF-IDF and a balanced linear SVM (C 0.5) fitted on the training
     split only; metrics on train, validation and the external test posts; 10
     correct and 10 incorrect test examples written for inspection.
     """
     out = out_dir or run_dir(spark, "train_evaluate_job")
     tables = repair_and_clean(spark, folder, out)
-    label = null_if_missing(F.col("class")).alias("class")
-    train_all = tables["train"].select("row_id", "tweet_text", "tweet_text_clean", label)
-    test_all = tables["test"].select("row_id", "tweet_text", "tweet_text_clean", label)
+    columns = ("row_id", "tweet_text", "tweet_text_clean")
+    train_all = tables["train"].select(*columns, "class")
+    test_all = tables["test"].select(*columns, null_if_missing(F.col("class")).alias("class"))
     (train_all.agg(F.lit("train").alias("table"), F.count_if(F.col("class").isNull())
                    .alias("n_without_label"))
      .unionByName(test_all.agg(F.lit("test").alias("table"),
@@ -81,11 +80,11 @@ def train_evaluate_job(spark: SparkSession, folder: str, out_dir: str | None = N
 
     labelled = train_all.where(F.col("class").isNotNull())
     split = stratified_split(labelled, "class", "row_id", 0.2, seed).select("row_id", "split")
-    rows = labelled.join(split, "row_id").persist()
+    rows = stored(labelled.join(split, "row_id"), "split_rows")
     train = rows.where(F.col("split") == "train")
     tfidf = fit_tfidf(train.select("tweet_text_clean"), "tweet_text_clean", CHAR, sublinear=True)
     arrays = tfidf.transform(rows, "row_id", "tweet_text_clean", keep=("class", "split"))
-    vectors = to_vectors(arrays, tfidf.size).persist()
+    vectors = stored(to_vectors(arrays, tfidf.size), "vectors")
     model = C.fit_linear_svm(vectors.where(F.col("split") == "train"), "class", c=0.5,
                              balanced=True)
     seen = model.predict(vectors, keep=("class", "split")).withColumnRenamed("class", "real")
@@ -94,10 +93,10 @@ def train_evaluate_job(spark: SparkSession, folder: str, out_dir: str | None = N
                           tfidf.size)
     scored_test = (model.predict(test_vec, keep=("class",)).withColumnRenamed("class", "real")
                    .withColumn("split", F.lit("test")))
-    preds = seen.unionByName(scored_test).persist()
+    preds = stored(seen.unionByName(scored_test), "predictions")
 
     examples = (E.error_examples(
-        scored_test.join(test_all.select("row_id", F.col("tweet_text").alias("text")), "row_id")
+        preds.where("split = 'test'").join(test_all.select("row_id", F.col("tweet_text").alias("text")), "row_id")
         .withColumn("model", F.lit(C.SVM_BALANCED)), 10, seed, ("model",)))
     examples.write.parquet(f"{out}/test_examples")
     return (_metrics(preds, SPLIT)
@@ -114,21 +113,21 @@ def word_baseline_job(spark: SparkSession, folder: str, out_dir: str | None = No
     out = out_dir or run_dir(spark, "word_baseline_job")
     posts = read_table(spark, folder, POSTS_TRAIN).select(
         "row_id", "class", "tweet_text", clean_text_light("tweet_text").alias("tweet_text_clean"))
-    labelled = posts.where(F.col("class").isNotNull()).persist()
+    labelled = posts.where(F.col("class").isNotNull())
     class_distribution(labelled).write.parquet(f"{out}/class_distribution")
     split = stratified_split(labelled, "class", "row_id", 0.2, seed).select("row_id", "split")
-    rows = labelled.join(split, "row_id").persist()
+    rows = stored(labelled.join(split, "row_id"), "split_rows")
     train = rows.where(F.col("split") == "train")
     valid = rows.where(F.col("split") == "validation")
     tfidf = fit_tfidf(train.select("tweet_text_clean"), "tweet_text_clean", WORD_ANALYZER,
                       sublinear=False)
-    vectors = to_vectors(tfidf.transform(rows, "row_id", "tweet_text_clean",
-                                         keep=("class", "split")), tfidf.size).persist()
+    vectors = stored(to_vectors(tfidf.transform(rows, "row_id", "tweet_text_clean",
+                                                keep=("class", "split")), tfidf.size), "vectors")
     model = C.fit_linear_svm(vectors.where(F.col("split") == "train"), "class", c=1.0,
                              balanced=False)
-    preds = (model.predict(vectors.where(F.col("split") == "validation"), keep=("class",))
-             .withColumnRenamed("class", "real").withColumn("split", F.lit("validation"))
-             .persist())
+    preds = stored(model.predict(vectors.where(F.col("split") == "validation"), keep=("class",))
+                   .withColumnRenamed("class", "real").withColumn("split", F.lit("validation")),
+                   "predictions")
     conf = E.confusion_counts(preds, SPLIT)
     E.classification_report(conf, SPLIT).write.parquet(f"{out}/classification_report")
     E.confusion_matrix(conf, SPLIT).write.parquet(f"{out}/confusion_matrix")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textsieve.operators import evaluation as E
-from textsieve.session import run_dir
+from textsieve.session import run_dir, stored
 from textsieve.tables import MODEL_OUTPUTS, POSTS_TEST, read_table
 
 GROUP = ("model_name",)
@@ -62,8 +62,8 @@ def evaluate_model(spark: SparkSession, folder: str, out_dir: str | None = None)
     as Parquet tables under ``out_dir`` (a fresh folder under the shared
     checkpoint root by default).
     """
-    preds = _predictions(spark, folder).persist()
-    conf = E.confusion_counts(preds, GROUP).persist()
+    preds = stored(_predictions(spark, folder), "predictions")
+    conf = stored(E.confusion_counts(preds, GROUP), "confusion_counts")
     out_dir = out_dir or run_dir(spark, "evaluate_model")
     E.classification_report(conf, GROUP).write.parquet(f"{out_dir}/classification_report")
     E.confusion_matrix(conf, GROUP).write.parquet(f"{out_dir}/confusion_matrix")

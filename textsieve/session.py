@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,14 +53,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared checkpoint root for one run of ``name``.
+    """Path of a new folder under the shared checkpoint root for one run of ``name``.
 
     Every call gets a fresh folder, so a run never has to delete or
     overwrite output that it did not create itself.
     """
     path = f"{checkpoint_root(spark)}/textsieve/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
 
 
@@ -77,16 +74,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread ``df`` over the cores when its scan yields too few partitions.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
 
-    A large input already arrives in many splits and is returned untouched,
-    so at scale this adds no shuffle. A single small file can come in as a
-    handful of row groups, which would leave most cores idle during heavy
-    per-row text work; it is then hash-partitioned by ``key`` (round-robin
-    without a key) into twice the default parallelism.
+    Steps that share a costly table read it from there, so no job leaves
+    cached data behind, and a lost executor only rereads files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(2 * cores, key) if key else df.repartition(2 * cores)
+    path = run_dir(df.sparkSession, name) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
