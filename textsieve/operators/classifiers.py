@@ -131,7 +131,7 @@ def fit_logistic(train: DataFrame, label_col: str, c: float = 1.0, balanced: boo
 
 def fit_random_forest(train: DataFrame, label_col: str, num_trees: int = 100, seed: int = 42,
                       max_depth: int = 30, max_bins: int = 32, features_col: str = "features",
-                      id_col: str = "row_id", parts: int = 64) -> FittedClassifier:
+                      id_col: str = "row_id", parts: int = 8) -> FittedClassifier:
     """Random forest of Gini trees on bootstrap samples, sqrt features per split.
 
     MLlib caps the depth at 30; thresholds are binned into ``max_bins``. It draws
