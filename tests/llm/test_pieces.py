@@ -5,7 +5,8 @@ import random
 import pytest
 import sentencepiece
 
-from textsieve.llm.pieces import PieceTable, _read, decode, default_model, encode, encode_documents
+from textsieve.llm.pieces import (PieceTable, _read, decode, default_model, encode, encode_and_verify,
+                                   encode_documents)
 
 TEXTS = ["", " ", "  a\n\tb  c ", "Hello, world!", "naïve café ▁ ▁x", "日本語のテキスト 🎉🎉", "\n\n x\r\n",
          "the international cooperation of universities", "\x00\x1f", "a" * 3000, " " * 50, "x" * 17 + " y"]
@@ -50,6 +51,8 @@ def test_columns(frame):
     rows = frame([*enumerate(TEXTS), (98, None), (1, " ")], "doc_id long, text string")
     ids = encode("text", default_model())
     assert rows.where(~decode(ids, default_model()).eqNullSafe(rows.text)).count() == 0
+    both = rows.select(ids.alias("ids"), encode_and_verify("text", default_model()).alias("own"))
+    assert both.where("own.restored and own.token_ids <=> ids").count() == rows.count()
     got = {r.doc_id: r.n_tokens for r in encode_documents(rows, default_model()).collect()}
     assert got[0] == 0 and got[98] is None and got[3] > 0
     assert encode_documents(rows.limit(0), default_model()).count() == 0

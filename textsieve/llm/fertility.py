@@ -58,7 +58,7 @@ class _Pieces(dict):
         self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
 
     def __missing__(self, word: bytes) -> list[int]:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = ids = self.encode(word.decode("utf-8", "replace"))
         return ids

@@ -26,7 +26,7 @@ WORD = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 STEP_COST = 5.0
 GROUP = 8_000  # words that one table of edges covers
-SLICE = 4_000_000  # characters of texts that share one list of distinct words
+SLICE = 3_000_000  # characters of texts that share one list of distinct words
 
 
 def default_model() -> str:
@@ -132,9 +132,7 @@ class PieceTable:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Ids of whole texts, in slices that keep the memory bounded."""
-        ends = np.cumsum([len(t or "") for t in texts]) // SLICE
-        cuts = np.flatnonzero(np.diff(ends)) + 1
-        return [ids for a, b in zip([0, *cuts], [*cuts, len(texts)]) for ids in self._encode(texts[a:b])]
+        return [ids for part in _in_slices(texts) for ids in self._encode(part)]
 
     def _encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Ids of whole texts; each distinct word is encoded once."""
@@ -172,6 +170,13 @@ class PieceTable:
         return self._spelling
 
 
+def _in_slices(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """Consecutive texts of about ``SLICE`` characters together."""
+    ends = np.cumsum([len(t or "") for t in texts]) // SLICE
+    cuts = np.flatnonzero(np.diff(ends)) + 1
+    return (texts[a:b] for a, b in zip([0, *cuts], [*cuts, len(texts)]))
+
+
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -208,6 +213,24 @@ def decode(ids: Column, model: str) -> Column:
     return of(ids)
 
 
+def encode_and_verify(text: Column, model: str) -> Column:
+    """Struct of ``token_ids`` and ``restored``: whether they decode to exactly the text.
+
+    Both steps share a worker, which then holds the texts only once.
+    """
+    table = _read(model)
+
+    @F.pandas_udf("token_ids array<int>, restored boolean")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pieces = PieceTable(table)
+        for texts in batches:
+            ids = pieces.encode(texts.tolist())
+            same = [i is None or pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)]
+            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "restored": same})
+
+    return of(text)
+
+
 def encode_documents(docs: DataFrame, model: str, text: str = "text",
                      doc_id: str = "doc_id") -> DataFrame:
     """One row (``doc_id``, ``token_ids``, ``n_tokens``) for each row of ``docs``."""

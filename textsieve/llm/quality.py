@@ -35,7 +35,7 @@ class _Codes(dict):
             shape = "Aa" if token.istitle() and len(token) > 1 else letters
         else:
             shape = "0" if token[0].isdigit() else token
-        if len(self) > 500_000:  # a worker's memory stays bounded
+        if len(self) > 100_000:  # a worker's memory stays bounded
             self.clear()
         self[token] = code = _hash(token.lower()) & ~0xFFFF | _hash(shape) & 0xFFFF
         return code

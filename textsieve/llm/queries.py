@@ -66,6 +66,6 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
     model = pieces.default_model()
     docs = read_table(spark, folder, DOCUMENTS).select(
-        "doc_id", "text", pieces.encode(F.col("text"), model).alias("token_ids"))
-    return docs.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-                       pieces.decode(F.col("token_ids"), model).eqNullSafe(F.col("text")).alias("restored"))
+        "doc_id", pieces.encode_and_verify(F.col("text"), model).alias("found"))
+    return docs.select("doc_id", "found.token_ids", F.size("found.token_ids").cast("long").alias("n_tokens"),
+                       "found.restored")

@@ -26,7 +26,7 @@ class WordCodes(dict):
     """64-bit codes of words, kept while the cache stays small."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = code = xxhash.xxh64_intdigest(word)
         return code
