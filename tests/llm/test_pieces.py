@@ -47,7 +47,8 @@ def test_common_words_split_as_by_merging(table):
     assert table.encode([text])[0].tolist() == own
 
 
-def test_columns(frame):
+def test_columns(frame, monkeypatch):
+    monkeypatch.setattr("textsieve.llm.pieces.SLICE", 20)
     rows = frame([*enumerate(TEXTS), (98, None), (1, " ")], "doc_id long, text string")
     ids = encode("text", default_model())
     assert rows.where(~decode(ids, default_model()).eqNullSafe(rows.text)).count() == 0

@@ -131,10 +131,6 @@ class PieceTable:
         return out
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        """Ids of whole texts, in slices that keep the memory bounded."""
-        return [ids for part in _in_slices(texts) for ids in self._encode(part)]
-
-    def _encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Ids of whole texts; each distinct word is encoded once."""
         numbers: dict[str, int] = defaultdict(lambda: len(numbers))
         spelt = [None if t is None else np.fromiter(
@@ -171,7 +167,7 @@ class PieceTable:
 
 
 def _in_slices(texts: list[str | None]) -> Iterator[list[str | None]]:
-    """Consecutive texts of about ``SLICE`` characters together."""
+    """Consecutive texts of about ``SLICE`` characters together, to bound a worker's memory."""
     ends = np.cumsum([len(t or "") for t in texts]) // SLICE
     cuts = np.flatnonzero(np.diff(ends)) + 1
     return (texts[a:b] for a, b in zip([0, *cuts], [*cuts, len(texts)]))
@@ -194,8 +190,9 @@ def encode(text: Column, model: str, ranked: bool = True) -> Column:
     @F.pandas_udf("array<int>")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = PieceTable(table, ranked)
-        for texts in batches:
-            yield pd.Series(pieces.encode(texts.tolist()), index=texts.index, dtype=object)
+        for batch in batches:
+            for texts in _in_slices(batch.tolist()):
+                yield pd.Series(pieces.encode(texts), dtype=object)
 
     return of(text)
 
@@ -223,10 +220,11 @@ def encode_and_verify(text: Column, model: str) -> Column:
     @F.pandas_udf("token_ids array<int>, restored boolean")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = PieceTable(table)
-        for texts in batches:
-            ids = pieces.encode(texts.tolist())
-            same = [i is None or pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)]
-            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "restored": same})
+        for batch in batches:
+            for texts in _in_slices(batch.tolist()):
+                ids = pieces.encode(texts)
+                same = [i is None or pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)]
+                yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "restored": same})
 
     return of(text)
 
