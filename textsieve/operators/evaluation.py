@@ -141,15 +141,14 @@ def positive_scores(preds: DataFrame, group: tuple[str, ...] = ("model_name",),
                     F.col(score).alias("score")))
 
 
-def roc_auc(scores: DataFrame, group: tuple[str, ...] = ("model_name",),
-            y: str = "y_true", score: str = "score", buckets: int = AUC_BUCKETS) -> DataFrame:
-    """Exact ROC AUC per group, ties counting one half; NULL if a class is absent.
-
-    ``AUC = sum over distinct scores of pos * (neg below + neg / 2) / (P N)``.
-    The running count of negatives is split in two levels so no task holds a
-    whole group: approximate quantiles cut each group's distinct scores into
-    ranges, a small table of per-range totals gives each range's offset, and
-    the running sum inside a range is a window over that range only.
+def _counts_below(scores: DataFrame, group: tuple[str, ...], y: str, score: str,
+                  buckets: int) -> DataFrame:
+    """``(group, s, pos, neg, pos_below, neg_below)`` for each distinct score ``s``.
+
+    The running counts are split in two levels so no task holds a whole group:
+    approximate quantiles cut each group's distinct scores into ranges, a small
+    table of per-range totals gives each range's offset, and the running sum
+    inside a range is a window over that range only.
     """
     per_score = (scores.groupBy(*group, F.col(score).alias("s"))
                  .agg(F.sum(F.col(y)).alias("pos"), F.sum(1 - F.col(y)).alias("neg")))
@@ -159,22 +158,47 @@ def roc_auc(scores: DataFrame, group: tuple[str, ...] = ("model_name",),
     bucketed = (per_score.join(bounds, list(group))
                 .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("s"))))
                 .drop("_bounds"))
-    totals = bucketed.groupBy(*group, "_b").agg(F.sum("neg").alias("_bneg"))
+    totals = bucketed.groupBy(*group, "_b").agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
     before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, "_b",
-                            F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy(*group, "_b").orderBy("s").rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranked = (bucketed.withColumn("_below", F.coalesce(F.sum("neg").over(inside), F.lit(0)))
-              .join(offsets, [*group, "_b"]))
-    contrib = F.col("pos") * (F.col("_off") + F.col("_below") + F.col("neg") / 2.0)
-    agg = ranked.groupBy(*group).agg(F.sum(contrib).alias("_u"), F.sum("pos").alias("_p"),
-                                     F.sum("neg").alias("_n"))
+    offsets = totals.select(*group, "_b", F.sum("_pos").over(before).alias("_pos"),
+                            F.sum("_neg").over(before).alias("_neg"))
+    inside = Window.partitionBy(*group, "_b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    running = lambda c: F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"{c}_inside")
+    below = lambda c: (F.coalesce(f"_{c}", F.lit(0)) + F.col(f"{c}_inside")).alias(f"{c}_below")
+    return (bucketed.select("*", running("pos"), running("neg")).join(offsets, [*group, "_b"])
+            .select(*group, "s", "pos", "neg", below("pos"), below("neg")))
+
+
+def roc_auc(scores: DataFrame, group: tuple[str, ...] = ("model_name",),
+            y: str = "y_true", score: str = "score", buckets: int = AUC_BUCKETS) -> DataFrame:
+    """Exact ROC AUC per group, ties counting one half; NULL if a class is absent.
+
+    ``AUC = sum over distinct scores of pos * (neg below + neg / 2) / (P N)``.
+    """
+    contrib = F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)
+    agg = _counts_below(scores, group, y, score, buckets).groupBy(*group).agg(
+        F.sum(contrib).alias("_u"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     return agg.select(*group, F.when((F.col("_p") > 0) & (F.col("_n") > 0),
                                      F.col("_u") / (F.col("_p") * F.col("_n")))
                       .alias("roc_auc"))
 
 
+def threshold_report(scores: DataFrame, group: tuple[str, ...] = ("model_name",),
+                     y: str = "y_true", score: str = "score", buckets: int = AUC_BUCKETS) -> DataFrame:
+    """Precision and recall of each group if rows from each distinct score on are flagged.
+
+    NaN scores are left out; recall is NULL for a group without positive rows.
+    """
+    counts = _counts_below(scores.where(~F.isnan(score)), group, y, score, buckets)
+    totals = stored(counts.groupBy(*group).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n")),
+                    "score_totals")
+    hits = F.col("_p") - F.col("pos_below")
+    flagged = hits + F.col("_n") - F.col("neg_below")
+    return counts.join(totals, list(group)).select(
+        *group, F.col("s").alias("threshold"), flagged.alias("n_flagged"), hits.alias("n_hits"),
+        (hits / flagged).alias("precision"), F.when(F.col("_p") > 0, hits / F.col("_p")).alias("recall"))
+
+
 def results_table(preds: DataFrame, posts: DataFrame, id_col: str = "row_id",
                   text_col: str = "tweet_text", group: tuple[str, ...] = ("model_name",),
                   real: str = "real", predicted: str = "predicted") -> DataFrame:

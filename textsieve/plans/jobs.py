@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textsieve.functions.ngrams import CHAR, WORD_ANALYZER
 from textsieve.functions.repair import repair_string_columns
 from textsieve.functions.slang import slang_map
+from textsieve.functions.stemming import stem_text
 from textsieve.functions.text import clean_text, clean_text_light, null_if_missing
 from textsieve.operators import classifiers as C
 from textsieve.operators import evaluation as E
@@ -69,7 +70,32 @@ def train_evaluate_job(spark: SparkSession, folder: str, out_dir: str | None = N
     """
     out = out_dir or run_dir(spark, "train_evaluate_job")
     tables = repair_and_clean(spark, folder, out)
-    columns = ("row_id", "tweet_text", "tweet_text_clean")
+    return _fit_and_evaluate(tables, out, seed)
+
+
+def train_evaluate_stemmed_job(spark: SparkSession, folder: str, out_dir: str | None = None,
+                               seed: int = 42) -> DataFrame:
+    """The training job without and with stemming as the last cleaning step.
+
+    Both runs use the same split. The stemmed tables are written as CSV too, and
+    each run writes its own label counts and test examples.
+    """
+    out = out_dir or run_dir(spark, "train_evaluate_stemmed_job")
+    tables = repair_and_clean(spark, folder, out)
+    stemmed = {name: stored(table.withColumn("tweet_text_stemmed", stem_text("tweet_text_clean")),
+                            f"stemmed_{name}") for name, table in tables.items()}
+    for name, table in stemmed.items():
+        write_csv(table, f"{out}/stemmed_{name}", bom=True)
+    plain = _fit_and_evaluate(tables, f"{out}/plain", seed)
+    other = _fit_and_evaluate(stemmed, f"{out}/stemmed", seed, "tweet_text_stemmed")
+    return (plain.select(F.lit(False).alias("stemmed"), "*")
+            .unionByName(other.select(F.lit(True).alias("stemmed"), "*")))
+
+
+def _fit_and_evaluate(tables: dict[str, DataFrame], out: str, seed: int,
+                      clean: str = "tweet_text_clean") -> DataFrame:
+    """Split, train on the ``clean`` column and measure; see ``train_evaluate_job``."""
+    columns = ("row_id", "tweet_text", clean)
     train_all = tables["train"].select(*columns, "class")
     test_all = tables["test"].select(*columns, null_if_missing(F.col("class")).alias("class"))
     (train_all.agg(F.lit("train").alias("table"), F.count_if(F.col("class").isNull())
@@ -82,14 +108,14 @@ def train_evaluate_job(spark: SparkSession, folder: str, out_dir: str | None = N
     split = stratified_split(labelled, "class", "row_id", 0.2, seed).select("row_id", "split")
     rows = stored(labelled.join(split, "row_id"), "split_rows")
     train = rows.where(F.col("split") == "train")
-    tfidf = fit_tfidf(train.select("tweet_text_clean"), "tweet_text_clean", CHAR, sublinear=True)
-    arrays = tfidf.transform(rows, "row_id", "tweet_text_clean", keep=("class", "split"))
+    tfidf = fit_tfidf(train.select(clean), clean, CHAR, sublinear=True)
+    arrays = tfidf.transform(rows, "row_id", clean, keep=("class", "split"))
     vectors = stored(to_vectors(arrays, tfidf.size), "vectors")
     model = C.fit_linear_svm(vectors.where(F.col("split") == "train"), "class", c=0.5,
                              balanced=True)
     seen = model.predict(vectors, keep=("class", "split")).withColumnRenamed("class", "real")
     test = test_all.where(F.col("class").isNotNull())
-    test_vec = to_vectors(tfidf.transform(test, "row_id", "tweet_text_clean", keep=("class",)),
+    test_vec = to_vectors(tfidf.transform(test, "row_id", clean, keep=("class",)),
                           tfidf.size)
     scored_test = (model.predict(test_vec, keep=("class",)).withColumnRenamed("class", "real")
                    .withColumn("split", F.lit("test")))
@@ -141,4 +167,5 @@ def word_baseline_job(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 __all__ = ["repair_and_clean", "repair_clean_export", "train_evaluate_job",
+           "train_evaluate_stemmed_job",
            "word_baseline_job"]

@@ -55,6 +55,11 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return E.roc_auc(E.positive_scores(_predictions(spark, folder), GROUP), GROUP)
 
 
+def threshold_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of each model at every possible score threshold."""
+    return E.threshold_report(E.positive_scores(_predictions(spark, folder), GROUP), GROUP)
+
+
 def evaluate_model(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Headline metrics per model in one row.
 
@@ -207,3 +212,15 @@ k AS (SELECT *, row_number() OVER (
 SELECT model_name, kind, row_id, text, real, predicted FROM k WHERE i <= 10
 """
 
+THRESHOLD_REPORT_SQL = f"""
+WITH p AS ({POSITIVE_SCORES_SQL}),
+s AS (SELECT model_name, score, count(*) AS n, sum(y_true) AS hits
+      FROM p WHERE NOT isnan(score) GROUP BY ALL),
+r AS (SELECT model_name, score AS threshold,
+             sum(n) OVER down AS n_flagged, sum(hits) OVER down AS n_hits,
+             sum(hits) OVER (PARTITION BY model_name) AS total
+      FROM s WINDOW down AS (PARTITION BY model_name ORDER BY score DESC))
+SELECT model_name, threshold, CAST(n_flagged AS BIGINT) AS n_flagged, CAST(n_hits AS BIGINT) AS n_hits,
+       n_hits / n_flagged AS precision, CASE WHEN total > 0 THEN n_hits / total END AS recall
+FROM r
+"""
