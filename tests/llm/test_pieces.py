@@ -1,4 +1,4 @@
-"""Piece encoding: exact round trips, and the library's own lattice search over the same table."""
+"""Piece encoding: exact round trips, and the cheapest split found by trying all."""
 
 import random
 

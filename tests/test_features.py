@@ -29,17 +29,15 @@ def test_no_tokens_give_no_rows(spark):
 
 
 def test_worked_holdout_example(spark):
-    train = docs(spark, ["hello world", "machine learning"])
+    # Both training texts have the grams " ", " s", "o" and "s", so each weighs 1 in idf.
+    train = docs(spark, ["rojo sol", "se oyó"])
     model = fit_tfidf(train, "tweet_text", CHAR, sublinear=True)
-    assert model.size == 5 and model.terms == [" ", "e", "h", "l", "r"]
+    assert model.terms == [" ", " s", "o", "s"]
     assert all(abs(v - 1.0) < 1e-12 for v in model.idf())
-    test = docs(spark, ["hello machine"])
-    got = {(model.terms[r.idx], round(r.weight, 4))
-           for r in long_weights(model.transform(test)).collect()}
-    assert got == {(" ", 0.6312), ("e", 0.4478), ("h", 0.4478), ("l", 0.4478)}
-    weights = {model.terms[r.idx]: round(r.weight, 4)
-               for r in long_weights(model.transform(train)).collect() if r.row_id == 0}
-    assert weights == {" ": 0.6593, "e": 0.2763, "h": 0.2763, "l": 0.5799, "r": 0.2763}
+    got = {model.terms[r.idx]: r.weight for r in long_weights(model.transform(docs(spark, ["oso"]))).collect()}
+    double = 1 + math.log(2)
+    norm = math.sqrt(2 * double ** 2 + 1)
+    assert got == pytest.approx({" ": double / norm, "o": double / norm, "s": 1 / norm})
 
 
 def test_rows_have_unit_norm_or_zero_row(spark):

@@ -23,21 +23,21 @@ def slang(spark):
 
 
 @pytest.mark.parametrize("fn,value,expected", [
-    (T.remove_urls, "hello http://google.com", "hello "),
+    (T.remove_urls, "ver http://a.example/x?y=1 luego", "ver  luego"),
     (T.remove_urls, "awwww", "a"),
     (T.remove_urls, "http", "http"),
     (T.remove_urls, "HTTP://X", "HTTP://X"),
-    (T.remove_mentions, "@kevin hello", " hello"),
+    (T.remove_mentions, "gracias @ana_9 !", "gracias  !"),
     (T.remove_mentions, "@niño_7!", "!"),
     (T.remove_mentions, "a@b.com", "a.com"),
     (T.remove_mentions, "a @ b", "a @ b"),
-    (T.normalize_hashtags, "#thinspo", "thinspo"),
+    (T.normalize_hashtags, "#Lunes gris", "Lunes gris"),
     (T.normalize_hashtags, "##x #a#b", "#x ab"),
     (T.normalize_hashtags, "# lone", "# lone"),
-    (T.normalize_whitespace, "hello     world", "hello world"),
+    (T.normalize_whitespace, "uno   dos\t tres", "uno dos tres"),
     (T.normalize_whitespace, "a \tb\n", "a b"),
     (T.normalize_whitespace, "   ", ""),
-    (T.lowercase, "HELLO WORLD", "hello world"),
+    (T.lowercase, "BUEN Día", "buen día"),
     (T.lowercase, "ÑANDÚ Á", "ñandú á"),
     (T.clean_text_light, "#XD HTTP://A.B", "xd"),
     (T.clean_text_light, "@solo", ""),
