@@ -122,7 +122,7 @@ def judge(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: str = "do
     measure lies within the band of their language, or of their script where
     the language is missing. A band reaches ``width`` quartile ranges beyond
     the quartiles over all documents of the group, and more for texts of under
-    200 tokens, whose measures scatter. Null texts count as empty.
+    200 tokens, where one line can decide the measures. Null texts count as empty.
     """
     groups = F.coalesce(F.col(language), script(F.col(text))) if language in docs.columns else \
         script(F.col(text))
@@ -136,7 +136,7 @@ def judge(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: str = "do
     bands = written(found.where("not base_failed").groupBy("group").agg(*(
         F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_band") for m in MEASURES)),
         "tokeniser-bands")
-    slack = F.greatest(F.lit(1.0), F.sqrt(200 / F.greatest("n_tokens", F.lit(1))))
+    slack = F.greatest(F.lit(1.0), 200 / F.greatest("n_tokens", F.lit(1)))
     within = F.lit(True)
     for m in MEASURES:
         low, high = F.col(f"{m}_band")[0], F.col(f"{m}_band")[1]
