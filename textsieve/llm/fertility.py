@@ -122,7 +122,9 @@ def judge(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: str = "do
     measure lies within the band of their language, or of their script where
     the language is missing. A band reaches ``width`` quartile ranges beyond
     the quartiles over all documents of the group, and more for texts of under
-    200 tokens, where one line can decide the measures. Null texts count as empty.
+    200 tokens, whose measures scatter. Entropy falls with the length of a text,
+    so its bands are those of texts in the group with a similar number of tokens,
+    from one power of two to the next. Null texts count as empty.
     """
     groups = F.coalesce(F.col(language), script(F.col(text))) if language in docs.columns else \
         script(F.col(text))
@@ -132,17 +134,19 @@ def judge(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: str = "do
     found = found.withColumn("group", F.coalesce("group", F.lit("other"))).withColumn(
         "base_failed", (F.col("n_words") < 10)
         | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
-    # Written first, so that Spark knows how small the table is when it joins.
-    bands = written(found.where("not base_failed").groupBy("group").agg(*(
-        F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_band") for m in MEASURES)),
-        "tokeniser-bands")
-    slack = F.greatest(F.lit(1.0), 200 / F.greatest("n_tokens", F.lit(1)))
+    found = found.withColumn("length_class", F.length(F.bin("n_tokens")))
+    quartiles = lambda m: F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_band")
+    good = found.where("not base_failed")
+    # Written first, so that Spark knows how small the tables are when it joins.
+    bands = written(good.groupBy("group").agg(*map(quartiles, MEASURES[:2])), "tokeniser-bands")
+    by_length = written(good.groupBy("group", "length_class").agg(quartiles("entropy")), "entropy-bands")
+    slack = F.greatest(F.lit(1.0), F.sqrt(200 / F.greatest("n_tokens", F.lit(1))))
     within = F.lit(True)
     for m in MEASURES:
         low, high = F.col(f"{m}_band")[0], F.col(f"{m}_band")[1]
-        reach = (high - low + 0.01) * width * slack
+        reach = (high - low + 0.01) * width * (1 if m == "entropy" else slack)
         within = within & F.col(m).between(low - reach, high + reach)
-    return found.join(bands, "group", "left").select(
+    return found.join(bands, "group", "left").join(by_length, ["group", "length_class"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"),
         "n_tokens", *MEASURES)
