@@ -59,3 +59,11 @@ def test_clean_rows_and_columns_stay(frame):
     assert {r.doc_id for r in kept.collect()} >= {None, 900, 901, 902, 903, 4, 5}
     assert without_leaks(rows, frame([], "item_id long, text string")).count() == rows.count()
     assert find_leaks(rows.limit(0), frame(items, "item_id long, text string")).count() == 0
+
+
+def test_only_the_copy_goes_where_ids_are_null_or_repeated(frame):
+    items, _ = corpus()
+    rows = [(i, t) for i in (None, 3) for t in (f"see {items[0][1]} here", "free of copies", "this one is free too")]
+    kept = without_leaks(frame(rows, "doc_id long, text string"), frame(items, "item_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
+        (i, t) for i in (0, 3) for t in ("free of copies", "this one is free too")]

@@ -68,3 +68,11 @@ def test_rows_stay_and_one_of_each_is_kept(frame):
     assert kept.columns == rows.columns
     assert sorted(r.doc_id for r in kept.collect()) == [3, 7, 9]
     assert near_duplicates(rows.limit(0)).count() == keep_one_of_each(rows.limit(0)).count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(frame):
+    texts = ["one text about boats and the sea", "another on trains that run at night", "a third of bread and salt"]
+    rows = [(i, t, n) for i in (None, 4) for n, t in enumerate(texts)] + [(None, texts[0], 0), (4, texts[1], 1)]
+    rows += [(None, "no row with this text has an id", 3), (None, "nor has any row with that one here", 4)]
+    kept = keep_one_of_each(frame(rows, "doc_id long, text string, n int")).collect()
+    assert sorted((r.n, r.doc_id) for r in kept) == [(0, 4), (1, 4), (2, 4), (3, None), (4, None)]

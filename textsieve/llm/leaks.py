@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsieve.llm.tables import written
+from textsieve.llm.tables import row_key, written
 
 WORD = re.compile(r"\w+")
 MIX = 0x9E3779B97F4A7C15
@@ -145,7 +145,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: st
 
 def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text",
                   doc_id: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` that copy no test item, all columns kept."""
-    leaks = written(find_leaks(docs, items, text, doc_id, **options)
-                    .select(F.col("doc_id").alias("_leak")).distinct(), "leaking-documents")
-    return docs.join(leaks, docs[doc_id].eqNullSafe(leaks["_leak"]), "left_anti")
+    """The rows of ``docs`` that copy no test item, all columns kept; ids may be null or repeated."""
+    keyed = docs.withColumn("_key", row_key(F.col(doc_id), F.col(text)))
+    leaks = written(find_leaks(keyed, items, text, "_key", **options)
+                    .select(F.col("doc_id").alias("_key")).distinct(), "leaking-documents")
+    return keyed.join(leaks, "_key", "left_anti").select(*docs.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from textsieve.llm.components import connected_components
-from textsieve.llm.tables import written
+from textsieve.llm.tables import row_key, written
 
 BITS = 64
 HASH_SEED = 42
@@ -121,6 +121,14 @@ def ring_links(fps: DataFrame, max_distance: int = 2, segments: int = 16,
     return pairs.unionAll(stars).distinct()
 
 
+def _components(marked: DataFrame, max_distance: int) -> DataFrame:
+    """``fp``, the smallest fingerprint of its group (``component``) and the smallest id with it (``first``)."""
+    least = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    links = ring_links(marked.select("fp").distinct(), max_distance)
+    roots = connected_components(links).select(F.col("id").alias("fp"), "component")
+    return least.join(roots, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                     shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """One row (``doc_id``, ``fingerprint``, ``component_id``) for each row of ``docs``.
@@ -134,10 +142,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     marked = written(docs.select(F.col(doc_id).alias("doc_id"),
                                  fingerprint(F.col(text), shingle).alias("fp")), "fingerprints")
-    least = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    links = ring_links(marked.select("fp").distinct(), max_distance)
-    roots = connected_components(links).select(F.col("id").alias("fp"), "component")
-    rooted = least.join(roots, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    rooted = _components(marked, max_distance)
     named = rooted.join(rooted.groupBy("component").agg(F.min("first").alias("component_id")),
                         "component")
     return marked.join(named.select("fp", "component_id"), "fp").select(
@@ -148,16 +153,14 @@ def keep_one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
                      shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, that with the smallest id.
 
-    All columns are kept. Where rows share the smallest id of a group, one of
-    them stays.
+    All columns are kept. Rows without an id come last in their group. Where
+    rows share the smallest id of a group, one of them stays. Groups are told
+    apart by their texts, so ids may be null or repeated.
     """
-    groups = near_duplicates(docs, text, doc_id, shingle, max_distance)
-    first = groups.groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")).alias("one")).select(
-        F.col("one.doc_id").alias("_kept_id"), F.col("one.fingerprint").alias("_kept_fingerprint"))
-    kept = (docs.join(first, docs[doc_id].eqNullSafe(first["_kept_id"]))
-            .withColumn("_fingerprint", F.lower(F.lpad(
-                F.hex(fingerprint(F.col(text), shingle)), 16, "0")))
-            .where("_fingerprint = _kept_fingerprint")
-            .dropDuplicates([doc_id, "_fingerprint"]))
-    return kept.select(*(kept[c] for c in docs.columns))
+    key = row_key(F.col(doc_id), F.col(text))
+    marked = written(docs.select(F.col(doc_id).alias("doc_id"), key.alias("key"),
+                                 fingerprint(F.col(text), shingle).alias("fp")), "fingerprints")
+    least = marked.groupBy("fp").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("one"))
+    first = (least.join(_components(marked, max_distance).select("fp", "component"), "fp")
+             .groupBy("component").agg(F.min("one").alias("one")).select(F.col("one.key").alias("_key")))
+    return docs.withColumn("_key", key).join(first, "_key").dropDuplicates(["_key"]).select(*docs.columns)

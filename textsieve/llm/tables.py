@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textsieve.session import run_dir
 
@@ -22,3 +23,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_dir(spark, name)}/table"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def row_key(doc_id: Column, text: Column) -> Column:
+    """A key that only rows with the same id and text share, also where ids are null or repeated."""
+    return F.concat_ws(":", F.xxhash64(doc_id.isNull(), doc_id), F.xxhash64(text.isNull(), text))
