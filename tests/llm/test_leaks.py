@@ -67,3 +67,12 @@ def test_only_the_copy_goes_where_ids_are_null_or_repeated(frame):
     kept = without_leaks(frame(rows, "doc_id long, text string"), frame(items, "item_id long, text string"))
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
         (i, t) for i in (0, 3) for t in ("free of copies", "this one is free too")]
+
+
+def test_short_items_and_scripts_without_spaces(frame):
+    items = [(1, "Who was Ada?"), (2, "Photosynthesis"), (3, "水在多少度沸腾？"), (4, "น้ำเดือดที่กี่องศา"), (5, "?!"),
+             (6, "a longer item of more than a few words")]
+    docs = [(1, "They asked: who was Ada, and why"), (2, "on photosynthesis in leaves"), (3, "问题是水在多少度沸腾，请回答"),
+            (4, "คำถามคือน้ำเดือดที่กี่องศาครับ"), (5, "Ada was who they said"), (6, "今天天气很好"), (7, "?!")]
+    got = find_leaks(frame(docs, "doc_id long, text string"), frame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.score) for r in got.collect()) == [(i, i, 1.0) for i in range(1, 5)]

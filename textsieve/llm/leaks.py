@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from textsieve.llm.tables import row_key, written
 
-WORD = re.compile(r"\w+")
+#: Thai, Lao, Burmese, Khmer, kana and Chinese characters, which are written without spaces.
+UNSPACED = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u1000-\u1049\u1780-\u17d3\u3005-\u3007\u3041-\u309a"
+            "\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
+            "\U00020000-\U0003ffff")
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 MIX = 0x9E3779B97F4A7C15
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case words without punctuation."""
+    """Lower-case words without punctuation; single characters in scripts without spaces."""
     return WORD.findall((text or "").lower())
 
 
@@ -40,6 +44,12 @@ def _seeds(codes: np.ndarray, length: int) -> np.ndarray:
     return np.where(known, out, np.uint64(0))
 
 
+def _item_seeds(words: list[str], length: int) -> np.ndarray:
+    """Seeds of one item; an item of fewer than ``length`` words is a seed as a whole."""
+    return np.unique(_seeds(np.array([_code(w) for w in words], "u8"), min(length, len(words)))) \
+        if words else np.zeros(0, "u8")
+
+
 def alignment(item: list[str], passage: list[str]) -> float:
     """Smith-Waterman score of two word sequences, relative to a full copy of the item.
 
@@ -63,22 +73,32 @@ def _passages(docs: DataFrame, items: list[list[str]], length: int) -> DataFrame
     """Passages around seeds of ``items``: document, words and the seeds they hold."""
     codes = {w: _code(w) for item in items for w in item}
     reach = max(map(len, items), default=0)
-    known = np.unique(np.concatenate([np.zeros(1, "u8"), *(
-        _seeds(np.array([codes[w] for w in item], "u8"), length) for item in items)]))[1:]
+    known = {n: np.unique(np.concatenate([_item_seeds(i, length) for i in items if min(length, len(i)) == n]))
+             for n in {min(length, len(i)) for i in items if i}}
 
     def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = words_of(text)
-                seeds = _seeds(np.fromiter(map(codes.get, words, repeat(0)), "u8", len(words)), length)
-                at = np.flatnonzero(seeds)
-                at = at[known[np.searchsorted(known[:-1], seeds[at])] == seeds[at]] if len(known) else at[:0]
-                if not len(at):
+                own_codes = np.fromiter(map(codes.get, words, repeat(0)), "u8", len(words))
+                at, seeds = [], []
+                for n, of_items in known.items():
+                    all_seeds = _seeds(own_codes, n)
+                    places = np.flatnonzero(all_seeds)
+                    met = all_seeds[places]
+                    fits = of_items[np.searchsorted(of_items[:-1], met)] == met
+                    at.append(places[fits])
+                    seeds.append(met[fits])
+                if not sum(map(len, at)):
                     continue
-                for own in np.split(at, np.flatnonzero(np.diff(at) > reach) + 1):
+                at, seeds = np.concatenate(at), np.concatenate(seeds)
+                order = np.argsort(at, kind="stable")
+                at, seeds = at[order], seeds[order]
+                cuts = np.flatnonzero(np.diff(at) > reach) + 1
+                for own, met in zip(np.split(at, cuts), np.split(seeds, cuts)):
                     passage = words[max(0, own[0] - reach):own[-1] + length + reach]
-                    found.append((doc_id, " ".join(passage), np.unique(seeds[own]).view("i8")))
+                    found.append((doc_id, " ".join(passage), np.unique(met).view("i8")))
             yield pd.DataFrame(found, columns=["doc_id", "passage", "seeds"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -88,8 +108,7 @@ def _passages(docs: DataFrame, items: list[list[str]], length: int) -> DataFrame
 def _leaks_of(docs: DataFrame, block: pd.DataFrame, length: int, least: float) -> DataFrame:
     spark = docs.sparkSession
     texts = [words_of(t) for t in block["text"]]
-    seeds = [(i, int(s)) for i, words in enumerate(texts) for s in np.unique(_seeds(
-        np.array([_code(w) for w in words], "u8"), length)).view("i8")]
+    seeds = [(i, int(s)) for i, words in enumerate(texts) for s in _item_seeds(words, length).view("i8")]
     items = spark.createDataFrame(seeds or [(0, 0)], "item int, seed long")
     found = written(_passages(docs, texts, length), "seeded-passages")
 
@@ -128,8 +147,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: st
     aligned with it, and counts as a copy from ``least`` of the score of a full
     copy on. Only a single stock phrase leads to no alignment. Test items
     are compared in blocks of ``block``, so that a task holds a bounded number
-    of them. Null and empty texts, and items of fewer than ``length`` words,
-    match nothing. A null id stays null; repeated rows count once.
+    of them. An item of fewer than ``length`` words is one seed, so its exact copies
+    are found; if it is a single word, every document with that word has one. In
+    scripts without spaces, characters count as words. Null and empty texts match
+    nothing. A null id stays null; repeated rows count once.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     tests = items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).dropna()
