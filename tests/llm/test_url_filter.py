@@ -33,6 +33,15 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(frame):
     assert got == {"farm.net": "block", "fine.net": "allow", "liked.net": "allow", "bad.com": "block"}
 
 
+def test_distrust_reaches_every_one_of_many_linkers(frame):
+    link = lambda *hosts: "".join(f'<a href="http://{h}/">t</a>' for h in hosts)
+    pages = [(0, "http://bad.com/de/1", "")] + [(i, f"http://farm{i}.net/", link("bad.com")) for i in range(1, 301)]
+    pages += [(400, "http://second.net/", link("farm7.net")), (401, "http://list.net/", link("bad.com", *["a.net"] * 99))]
+    got = {r.host: r.verdict for r in judge_urls(frame(pages, SCHEMA)).collect()}
+    assert got.pop("list.net") == "allow"
+    assert set(got.values()) == {"block"} and len(got) == 302
+
+
 def test_ranks_equal_a_loop(frame):
     links = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 1), ("d", "c", 3)]
     got = spread_trust(frame([("trust", "a"), ("distrust", "c")], "kind string, host string"),
