@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
-#: Encodings by the characters they use, most specific first.
+CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Letters that make up most of ordinary words.
+COMMON = frozenset("ETAOINSRHLetaoinsrhl")
+#: Encodings by the characters they use, most specific first. Strings without digits are apart.
 ENCODINGS = {
     "hex": (re.compile(r"[0-9a-f]+|[0-9A-F]+"), "0123456789abcdef"),
+    "capitals": (re.compile(r"[A-Z]+=*"), CAPITALS),
+    "letters": (re.compile(r"[A-Za-z]+=*"), CAPITALS + SMALL),
+    "undigited": (re.compile(r"[^0-9]+"), CAPITALS + SMALL + "+/"),
     "base32": (re.compile(r"[A-Z2-7]+=*"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     "base64": (re.compile(r".+"),
                "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
@@ -48,6 +55,8 @@ def randomness(text: str) -> tuple[str, float]:
 
     The smallest of three tests counts, times three: use of all parts of the
     alphabet, runs above and below its middle, and correlation of neighbours.
+    Without digits, the parts are common and rare letters of either case, which
+    tells keys from words.
     """
     name, alphabet = next((k, a) for k, (p, a) in ENCODINGS.items() if p.fullmatch(text))
     symbols = text.rstrip("=").replace("-", "+").replace("_", "/")
@@ -56,6 +65,10 @@ def randomness(text: str) -> tuple[str, float]:
     n, size = len(values), len(alphabet)
     if name == "hex":
         cells = [(sum(v // 4 == i for v in values), 0.25) for i in range(4)]
+    elif name in ("capitals", "letters", "undigited"):
+        part = lambda c: (c.isalpha(), c.isupper(), c in COMMON)
+        seen = Counter(map(part, symbols))
+        cells = [(seen[k], n / size) for k, n in Counter(map(part, alphabet)).items()]
     else:
         cells = [(sum(c.isdigit() or c in "+/" for c in symbols),
                   sum(not c.isalpha() for c in alphabet) / size)]
@@ -83,7 +96,11 @@ def randomness(text: str) -> tuple[str, float]:
 
 
 def scan(text: str | None) -> list[tuple[int, int, int, str | None, int | None]]:
-    """All spans of known formats, and tested strings outside them, by start and kind."""
+    """All spans of known formats, and tested strings outside them, by start and kind.
+
+    Strings of 20 characters or more are tested if they have a letter, and a digit or a
+    capital. Small letters alone are not: the tests take many compound words for keys.
+    """
     if not text:
         return []
     found = [(m.start(), 0, m.end(), None, None) for m in ASSIGN.finditer(text)
@@ -97,7 +114,7 @@ def scan(text: str | None) -> list[tuple[int, int, int, str | None, int | None]]
         while at < len(known) and known[at][0] < m.end():
             reach = max(reach, known[at][2])
             at += 1
-        if reach > m.start() or not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
+        if reach > m.start() or not (re.search("[A-Za-z]", m[0]) and re.search("[0-9A-Z]", m[0])):
             continue
         name, p = randomness(m[0])
         length = min(1 << (m.end() - m.start()).bit_length() - 1, 1024)
