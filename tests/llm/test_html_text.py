@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import pytest
+
 from textsieve.llm.html_text import best_path, extract_text, read_page, text_under
 
 SCHEMA = "page_id long, url string, html string"
@@ -29,6 +31,20 @@ def test_odd_markup():
     assert own_text("<article><p>" + "long " * 50_000 + "</article>") == ("long " * 50_000).strip()
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<body class="has-sidebar">', "</body>"), ('<body class="right-sidebar"><div id="page">', "</div></body>"),
+    ('<body><form action="/">', "</form></body>"), ('<body><div class="header-fixed menu">', "</div></body>"),
+    ('<html class="login"><body><main class="with-menu"><article class="widget">', "</article></main></body></html>")])
+def test_wrappers_named_like_asides_keep_their_text(start, end):
+    inner = '<div class="sidebar">Beside</div><p>The text of the page itself.</p><form>Name</form>'
+    assert own_text(start + inner + end) == "The text of the page itself."
+
+
+def test_replies_longer_than_the_article_are_left_out():
+    assert own_text(f'<body><p>A short article.</p><div id="comments"><p>{"I agree. " * 9}</p></div></body>') \
+        == "A short article."
+
+
 def test_hosts_vote_on_the_path(frame):
     template = '<main><p>{}</p></main><div class="x"><p>{}</p></div>'
     pages = [(i, "http://a.net/1", template.format("real text " * 9, "aside")) for i in range(5)]

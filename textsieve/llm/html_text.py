@@ -25,12 +25,16 @@ BLOCKS = CONTAINERS | frozenset(
     "head header hr li nav ol p pre summary th thead ul".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements, and words in classes, ids and roles, that hold everything but the article.
-ASIDE = frozenset("aside button dialog footer form header menu nav".split())
+ASIDE = frozenset("aside button dialog footer header menu nav".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
     r"header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|"
     r"related|repl(?:y|ies)|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE)
+#: Replies can be longer than the article, so only a much larger part shows that they wrap it.
+REPLY_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies))(?:$|[\s_-])", re.IGNORECASE)
+#: Elements whose names say how the page looks, not that they stand beside the article.
+MAIN = frozenset("article body html main".split())
 
 
 @dataclass
@@ -42,19 +46,29 @@ class Page:
     blocks: list[tuple[int, str, int]] = field(default_factory=list)  # container, text, linked characters
 
 
+def worth(text: str, linked: int) -> int:
+    """Characters of a block, less for links; none if it is mostly links."""
+    return max(0, len(text) - 2 * linked)
+
+
 def read_page(html: str | None) -> Page:
     """Split a page into blocks, without what surrounds the article.
 
     A path joins the tags and classes from the root on; digits in classes are
-    generalised, so that numbered containers of one template agree.
+    generalised, so that numbered containers of one template agree. Forms and
+    elements with the name of an aside are left out where they hold the minor
+    part of the page's text; otherwise they wrap the article.
     """
     page, parts, linked = Page(), [], 0
-    stack = [("", 0, False, False)]  # tag, container, aside, link
+    stack = [("", 0, False, False, 0)]  # tag, container, aside, link, possible aside
+    around, places = [0], []  # the possible aside around each one, and the one around each block
+    most = [1.0]  # part of the page's text up to which each one is left out
 
     def flush() -> None:
         nonlocal parts, linked
         if text := " ".join("".join(parts).split()):
             page.blocks.append((stack[-1][1], text, linked))
+            places.append(stack[-1][4])
         parts, linked = [], 0
 
     def add(text: str) -> None:
@@ -86,17 +100,31 @@ def read_page(html: str | None) -> Page:
             while stack[-1][0] not in BLOCKS and len(stack) > 1 or stack[-1][0] == "p" \
                     or stack[-1][0] == tag == "li":
                 stack.pop()
-        _, container, aside, link = stack[-1]
+        _, container, aside, link, possible = stack[-1]
         names = " ".join("".join(n) for n in NAMES.findall(m[4])) if m[4] else ""
-        aside = aside or tag in ASIDE or bool(names and ASIDE_NAMES.search(names))
+        aside = aside or tag in ASIDE
+        if not aside and (tag == "form" or tag not in MAIN and names and ASIDE_NAMES.search(names)):
+            around.append(possible)
+            most.append(0.9 if REPLY_NAMES.search(names) else 0.5)
+            possible = len(around) - 1
         if tag in CONTAINERS and not aside:
             own = ".".join([tag, *sorted(set(re.sub(r"\d+", "0", names).split()))])
             page.paths.append(f"{page.paths[container]}>{own}")
             page.outer.append(container)
             container = len(page.paths) - 1
-        stack.append((tag, container, aside, link or tag == "a"))
+        stack.append((tag, container, aside, link or tag == "a", possible))
     add(html[at:])
     flush()
+
+    held = [0] * len(around)
+    for place, (_, text, linked) in zip(places, page.blocks):
+        held[place] += worth(text, linked)
+    for i in range(len(around) - 1, 0, -1):
+        held[around[i]] += held[i]
+    left_out = [False]
+    for i in range(1, len(around)):
+        left_out.append(left_out[around[i]] or held[i] <= most[i] * held[0])
+    page.blocks = [b for place, b in zip(places, page.blocks) if not left_out[place]]
     return page
 
 
@@ -107,7 +135,7 @@ def best_path(page: Page) -> tuple[str, float]:
     """
     scores: dict[int, float] = {}
     for container, text, linked in page.blocks:
-        value = max(0, len(text) - 2 * linked)
+        value = worth(text, linked)
         scores[container] = scores.get(container, 0) + value
         if container:
             outer = page.outer[container]
