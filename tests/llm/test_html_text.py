@@ -45,6 +45,14 @@ def test_replies_longer_than_the_article_are_left_out():
         == "A short article."
 
 
+def test_title_lead_and_sections_stay_with_the_body_of_an_article(frame):
+    html = ('<body><div class="top"><a href="/">Home page</a></div><article><h1>Title</h1><p>Lead</p><div class="body">'
+            '<p>{0}</p></div><section class="more"><p>End</p></section></article><div class="x">Elsewhere</div></body>')
+    text = "long text " * 20
+    pages = frame([(i, "http://a.net/", html.format(text)) for i in range(3)], SCHEMA)
+    assert {r.text for r in extract_text(pages).collect()} == {f"Title\nLead\n{text.strip()}\nEnd"}
+
+
 def test_hosts_vote_on_the_path(frame):
     template = '<main><p>{}</p></main><div class="x"><p>{}</p></div>'
     pages = [(i, "http://a.net/1", template.format("real text " * 9, "aside")) for i in range(5)]

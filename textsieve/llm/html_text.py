@@ -145,14 +145,40 @@ def best_path(page: Page) -> tuple[str, float]:
 
 
 def text_under(page: Page, path: str | None) -> str:
-    """Blocks in containers of a path; of the page's own best one if it has no such text."""
-    def of(path: str) -> str:
-        inside = []
-        for own, outer in zip(page.paths, page.outer):
-            inside.append(own == path or outer >= 0 and inside[outer])
-        return "\n".join(text for container, text, _ in page.blocks if inside[container])
+    """Blocks in containers of a path; of the page's own best one if it has no such text.
 
-    return (of(path) if path is not None else "") or of(best_path(page)[0])
+    The path is widened to outer containers while what they add is not mostly
+    links, so that a title and lead beside the body of an article stay with it. The
+    body of the page surrounds the article, so it adds only if most of that is
+    text of its own, not of other containers.
+    """
+    def inside(path: str) -> list[bool]:
+        found = []
+        for own, outer in zip(page.paths, page.outer):
+            found.append(own == path or outer >= 0 and found[outer])
+        return found
+
+    def widened(path: str) -> list[bool]:
+        held = inside(path)
+        at = page.paths.index(path) if path in page.paths else 0
+        if not any(held[c] for c, *_ in page.blocks):
+            return []
+        while at:
+            at = page.outer[at]
+            wider = inside(page.paths[at])
+            added = [b for b in page.blocks if wider[b[0]] and not held[b[0]]]
+            if not added:
+                continue
+            size, linked = sum(len(text) for _, text, _ in added), sum(n for *_, n in added)
+            own = sum(len(text) for c, text, _ in added if c == at)
+            whole = not at or page.outer[at] == 0 and page.paths[at].startswith(">body")
+            if 2 * linked >= size or whole and 2 * own <= size:
+                break
+            held = wider
+        return held
+
+    held = (widened(path) if path is not None else []) or widened(best_path(page)[0])
+    return "\n".join(text for container, text, _ in page.blocks if held[container]) if held else ""
 
 
 def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url",
@@ -160,8 +186,9 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     """One row (``page_id``, ``url``, ``text``) for each row of ``pages``.
 
     Every page votes for its best container path, and the path with most votes
-    of a host is read on all its pages, so that a page with little text or a
-    long aside follows the template of its host. Null and empty pages have an
+    of a host is read on all its pages, with text beside it that belongs to the
+    article, so that a page with little text or a long aside follows the template of
+    its host. Null and empty pages have an
     empty text and no vote. Pages without a host form one group.
     """
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"),
