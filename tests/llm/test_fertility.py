@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from textsieve.llm.fertility import default_tokenizer, judge, repeated_lines, repeated_words
+from textsieve.llm.fertility import default_vocabularies, judge, repeated_lines, repeated_words
 
 
 def test_counts():
@@ -26,12 +26,12 @@ def test_verdicts(frame):
              (101, "too short", "en"), (102, None, None), (103, "", "en"), (104, "a b c d e " * 9, "en"),
              (0, rows[0][1], "en")]
     docs = frame([(*r, "x") for r in rows], "doc_id long, text string, lang string, group string")
-    got = {r.doc_id: r for r in judge(docs, default_tokenizer()).collect()}
+    got = {r.doc_id: r for r in judge(docs, default_vocabularies()).collect()}
     assert sum(got[i].kept for i in range(60)) >= 58
     assert not got[100].kept and not got[100].base_failed and got[100].byte_share > 0.5
     assert all(got[i].base_failed and not got[i].kept for i in (101, 102, 103, 104))
     assert (got[102].n_words, got[104].n_repeat_words, got[101].word_chars) == (0, 45, 8)
-    assert judge(docs.limit(0), default_tokenizer()).count() == 0
+    assert judge(docs.limit(0), default_vocabularies()).count() == 0
 
 
 def test_short_junk_is_rejected_and_short_clean_text_kept(frame):
@@ -47,6 +47,6 @@ def test_short_junk_is_rejected_and_short_clean_text_kept(frame):
     rows += [(i, clean(draw.randrange(12, 40)), "en") for i in range(100, 180)]
     rows += [(200 + n, symbols(n), "en") for n in (12, 20, 40)] + [(300, " ".join(dull), "en")]
     got = {r.doc_id: r for r in judge(frame(rows, "doc_id long, text string, lang string"),
-                                      default_tokenizer()).collect()}
+                                      default_vocabularies()).collect()}
     assert sum(got[i].kept for i in range(100, 180)) >= 77
     assert not any(got[i].kept or got[i].base_failed for i in (212, 220, 240, 300))

@@ -1,4 +1,4 @@
-"""Piece encoding: exact round trips, and the cheapest split found by trying all."""
+"""Piece encoding: exact round trips, and the ids of the model's library."""
 
 import random
 
@@ -17,15 +17,9 @@ def table():
     return PieceTable(_read(default_model()))
 
 
-def cheapest(table, word):
-    """Cost of the best split by trying every end of the first piece."""
-    costs = {t: table.costs[i] for i, t in enumerate(table.texts) if t}
-    best = [0.0] + [float("inf")] * len(word)
-    for stop in range(1, len(word) + 1):
-        for start in range(stop):
-            cost = costs.get(word[start:stop], table.costs[-1] if stop - start == 1 else float("inf"))
-            best[stop] = min(best[stop], best[start] + cost)
-    return best[-1]
+@pytest.fixture(scope="module")
+def library():
+    return sentencepiece.SentencePieceProcessor(model_file=default_model())
 
 
 def test_round_trip(table):
@@ -33,26 +27,22 @@ def test_round_trip(table):
         assert table.decode(ids.tolist()) == text
 
 
-def test_cheapest_split(table):
+def test_ids_are_those_of_the_library(table, library, monkeypatch):
     draw = random.Random(2)
-    for _ in range(60):
-        word = " " + "".join(draw.choice("etaoins thr") for _ in range(draw.randrange(1, 12))).replace(" ", "")
-        ids = table.encode_words([word])[0]
-        assert sum(table.costs[i] for i in ids) == pytest.approx(cheapest(table, word))
-
-
-def test_common_words_split_as_by_merging(table):
-    text = "the government announced international cooperation between universities"
-    own = sentencepiece.SentencePieceProcessor(model_file=default_model()).encode(text)
-    assert table.encode([text])[0].tolist() == own
+    texts = ["".join(draw.choice("etaoins thr.,-=é\n ") for _ in range(draw.randrange(400))) for _ in range(200)]
+    # A space sign in a text stays one here, so that decoding restores it.
+    texts += [t for t in TEXTS if "▁" not in t] + ["the government announced international cooperation"]
+    assert [ids.tolist() for ids in table.encode(texts)] == library.encode(texts)
+    monkeypatch.setattr("textsieve.llm.pieces.LONG", 2)
+    assert [ids.tolist() for ids in table.encode(texts)] == library.encode(texts)
 
 
 def test_columns(frame, monkeypatch):
-    monkeypatch.setattr("textsieve.llm.pieces.SLICE", 20)
+    monkeypatch.setattr("textsieve.llm.tables.SLICE", 20)
     rows = frame([*enumerate(TEXTS), (98, None), (1, " ")], "doc_id long, text string")
-    ids = encode("text", default_model())
+    ids = encode(rows.text, default_model())
     assert rows.where(~decode(ids, default_model()).eqNullSafe(rows.text)).count() == 0
-    both = rows.select(ids.alias("ids"), encode_and_verify("text", default_model()).alias("own"))
+    both = rows.select(ids.alias("ids"), encode_and_verify(rows.text, default_model()).alias("own"))
     assert both.where("own.restored and own.token_ids <=> ids").count() == rows.count()
     got = {r.doc_id: r.n_tokens for r in encode_documents(rows, default_model()).collect()}
     assert got[0] == 0 and got[98] is None and got[3] > 0

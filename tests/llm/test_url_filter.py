@@ -46,12 +46,13 @@ def test_ranks_equal_a_loop(frame):
     links = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 1), ("d", "c", 3)]
     got = spread_trust(frame([("trust", "a"), ("distrust", "c")], "kind string, host string"),
                        frame(links, "source string, target string, n long"), tolerance=1e-9, rounds=60)
-    for kind, seed, edges in (("trust", "a", links), ("distrust", "c", [(b, a, n) for a, b, n in links])):
+    shares = [(a, b, n / sum(m for x, _, m in links if x == a)) for a, b, n in links]
+    for kind, seed, flows in (("trust", "a", shares), ("distrust", "c", [(b, a, s) for a, b, s in shares])):
         rank = dict.fromkeys("abcd", 0.0)
         for _ in range(61):
             new = {h: 0.15 * (h == seed) for h in rank}
-            for a, b, n in edges:
-                new[b] += 0.85 * rank[a] * n / sum(m for x, _, m in edges if x == a)
+            for a, b, share in flows:
+                new[b] += 0.85 * rank[a] * share
             rank = new
         found = {r.host: r["rank"] for r in got.where(got.kind == kind).collect()}
         assert all(found.get(h, 0) == pytest.approx(r, abs=1e-4) for h, r in rank.items())

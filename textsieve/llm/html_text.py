@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsieve.llm.tables import written
+from textsieve.llm.tables import by_slices, written
 from textsieve.llm.url_filter import host_of
 
 #: Comments, elements without text of their own, tags, and a tag that the page's end cuts off.
@@ -31,6 +32,11 @@ ASIDE_NAMES = re.compile(
     r"header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|"
     r"related|repl(?:y|ies)|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE)
+#: Of these, the ones that wrap an article only if they hold a heading of the page, or all its text.
+INSERTS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|consent|cookies?|newsletter|notices?|popup|promo\w*|"
+    r"signup|sponsor\w*|subscribe)(?:$|[\s_-])", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Replies can be longer than the article, so only a much larger part shows that they wrap it.
 REPLY_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies))(?:$|[\s_-])", re.IGNORECASE)
 #: Elements whose names say how the page looks, not that they stand beside the article.
@@ -39,12 +45,37 @@ MAIN = frozenset("article body html main".split())
 
 @dataclass
 class Page:
-    """Containers (``path``, number of the outer one) and the text blocks they hold."""
+    """Containers (``path``, ``name``, number of the outer one) and the text blocks they hold.
 
-    paths: list[str] = field(default_factory=lambda: [""])
+    A path is kept as a hash of the names from the root on, so that deep pages stay small.
+    """
+
+    paths: list[int] = field(default_factory=lambda: [0])
+    names: list[str] = field(default_factory=lambda: [""])
     outer: list[int] = field(default_factory=lambda: [-1])
     blocks: list[tuple[int, str, int]] = field(default_factory=list)  # container, text, linked characters
 
+    def open(self, name: str, outer: int) -> int:
+        """Add a container and return its number."""
+        inner = xxhash.xxh64_intdigest(f"{self.paths[outer]}>{name}".encode("utf-8", "replace"))
+        self.paths.append(inner - (1 << 63))
+        self.names.append(name)
+        self.outer.append(outer)
+        return len(self.paths) - 1
+
+
+@dataclass
+class Aside:
+    """An element that may stand beside the article, or wrap it."""
+
+    outer: int
+    insert: bool = False  # an advert, notice or form
+    most: float = 1.0  # part of the page's text up to which it is left out
+    depth: int = 0
+    held: int = 0
+    heading: bool = False
+    article: bool = False
+
 
 def worth(text: str, linked: int) -> int:
     """Characters of a block, less for links; none if it is mostly links."""
@@ -56,13 +87,13 @@ def read_page(html: str | None) -> Page:
 
     A path joins the tags and classes from the root on; digits in classes are
     generalised, so that numbered containers of one template agree. Forms and
-    elements with the name of an aside are left out where they hold the minor
-    part of the page's text; otherwise they wrap the article.
+    elements with the name of an aside are left out unless they wrap the article,
+    see ``_wrappers``. Of a header inside an article, its headings stay.
     """
     page, parts, linked = Page(), [], 0
-    stack = [("", 0, False, False, 0)]  # tag, container, aside, link, possible aside
-    around, places = [0], []  # the possible aside around each one, and the one around each block
-    most = [1.0]  # part of the page's text up to which each one is left out
+    stack = [("", 0, "", False, 0)]  # tag, container, tag of the aside, link, possible aside
+    opened = Counter()  # tags on the stack
+    asides, places, articles = [Aside(-1)], [], []  # the aside of each block; articles and main parts
 
     def flush() -> None:
         nonlocal parts, linked
@@ -77,6 +108,17 @@ def read_page(html: str | None) -> Page:
             parts.append(entities.unescape(text) if "&" in text else text)
             linked += len(text) if stack[-1][3] else 0
 
+    def close(tag: str) -> None:
+        if not opened[tag]:
+            return
+        place = len(stack) - 1
+        while stack[place][0] != tag:
+            if tag not in BLOCKS and stack[place][0] in BLOCKS:
+                return  # an inline end tag does not close the blocks around it
+            place -= 1
+        opened.subtract(e[0] for e in stack[place:])
+        del stack[place:]
+
     html, at = html or "", 0
     for m in MARKUP.finditer(html):
         add(html[at:m.start()])
@@ -89,46 +131,75 @@ def read_page(html: str | None) -> Page:
         elif tag == "br":
             parts.append(" ")
         if m[2]:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            # An inline end tag does not close the blocks around it.
-            if place and (tag in BLOCKS or not any(s[0] in BLOCKS for s in stack[place:])):
-                del stack[place:]
+            close(tag)
             continue
         if tag in VOID:
             continue
         if tag in BLOCKS:
             while stack[-1][0] not in BLOCKS and len(stack) > 1 or stack[-1][0] == "p" \
                     or stack[-1][0] == tag == "li":
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
         _, container, aside, link, possible = stack[-1]
         names = " ".join("".join(n) for n in NAMES.findall(m[4])) if m[4] else ""
-        aside = aside or tag in ASIDE
+        if tag in HEADINGS:
+            asides[possible].heading = True
+            aside = "" if aside == "header" and (opened["article"] or opened["main"]) else aside
+        elif tag in ASIDE and aside in ("", "header"):
+            aside = tag
         if not aside and (tag == "form" or tag not in MAIN and names and ASIDE_NAMES.search(names)):
-            around.append(possible)
-            most.append(0.9 if REPLY_NAMES.search(names) else 0.5)
-            possible = len(around) - 1
+            asides.append(Aside(possible, tag == "form" or bool(INSERTS.search(names)),
+                                0.9 if REPLY_NAMES.search(names) else 0.5, asides[possible].depth + 1))
+            possible = len(asides) - 1
         if tag in CONTAINERS and not aside:
-            own = ".".join([tag, *sorted(set(re.sub(r"\d+", "0", names).split()))])
-            page.paths.append(f"{page.paths[container]}>{own}")
-            page.outer.append(container)
-            container = len(page.paths) - 1
+            container = page.open(".".join([tag, *sorted(set(re.sub(r"\d+", "0", names).split()))]), container)
+            if tag in ("article", "main"):
+                articles.append((container, possible))
         stack.append((tag, container, aside, link or tag == "a", possible))
+        opened[tag] += 1
     add(html[at:])
     flush()
 
-    held = [0] * len(around)
-    for place, (_, text, linked) in zip(places, page.blocks):
-        held[place] += worth(text, linked)
-    for i in range(len(around) - 1, 0, -1):
-        held[around[i]] += held[i]
-    left_out = [False]
-    for i in range(1, len(around)):
-        left_out.append(left_out[around[i]] or held[i] <= most[i] * held[0])
-    page.blocks = [b for place, b in zip(places, page.blocks) if not left_out[place]]
+    kept = _wrappers(page, asides, places, articles)
+    page.blocks = [b for place, b in zip(places, page.blocks) if kept[place]]
     return page
 
 
-def best_path(page: Page) -> tuple[str, float]:
+def _wrappers(page: Page, asides: list[Aside], places: list[int], articles: list[tuple[int, int]]) -> list[bool]:
+    """For each possible aside, whether it wraps the article.
+
+    Where the page marks an article or its main part, only what surrounds that
+    does: the least wrapped one, of several that with most text. Otherwise an
+    aside must hold most of the text; an advert, notice or form must hold a heading
+    too, or all the text.
+    """
+    texts = [0] * len(page.paths)
+    for place, (container, text, linked) in zip(places, page.blocks):
+        asides[place].held += worth(text, linked)
+        texts[container] += worth(text, linked)
+    for i in range(len(asides) - 1, 0, -1):
+        asides[asides[i].outer].held += asides[i].held
+        asides[asides[i].outer].heading |= asides[i].heading
+    for i in range(len(texts) - 1, 0, -1):
+        texts[page.outer[i]] += texts[i]
+    articles = [a for a in articles if texts[a[0]]]
+    if articles:
+        _, around = min(articles, key=lambda a: (asides[a[1]].depth, -texts[a[0]]))
+        while around >= 0:
+            asides[around].article = True
+            around = asides[around].outer
+    kept = [True]
+    for own in asides[1:]:
+        if articles:
+            wraps = own.article
+        elif own.insert and not own.heading:
+            wraps = own.held == asides[0].held
+        else:
+            wraps = own.held > own.most * asides[0].held
+        kept.append(kept[own.outer] and wraps)
+    return kept
+
+
+def best_path(page: Page) -> tuple[int, float]:
     """Path and score of the container with most text that is not links.
 
     A block counts in full for its own container and by half for the next.
@@ -144,7 +215,38 @@ def best_path(page: Page) -> tuple[str, float]:
     return page.paths[best], float(scores.get(best, 0))
 
 
-def text_under(page: Page, path: str | None) -> str:
+def _widened(page: Page, path: int) -> int | None:
+    """The path of the whole article around ``path``; None if the page has no text there."""
+    count = len(page.paths)
+    sizes, links, own = [0] * count, [0] * count, [0] * count
+    for container, text, linked in page.blocks:
+        sizes[container] += len(text)
+        links[container] += linked
+        own[container] += len(text)
+    for i in range(count - 1, 0, -1):
+        sizes[page.outer[i]] += sizes[i]
+        links[page.outer[i]] += links[i]
+    # Containers of one path are equally deep, so none lies in another.
+    under: dict[int, list[int]] = defaultdict(lambda: [0, 0])
+    for i, key in enumerate(page.paths):
+        under[key][0] += sizes[i]
+        under[key][1] += links[i]
+    if path not in under or not under[path][0]:
+        return None
+    at = page.paths.index(path)
+    while at:
+        at = page.outer[at]
+        size, linked = (a - b for a, b in zip(under[page.paths[at]], under[path]))
+        if not size:
+            continue
+        whole = not at or page.outer[at] == 0 and page.names[at].startswith("body")
+        if 2 * linked >= size or whole and 2 * own[at] <= size:
+            break
+        path = page.paths[at]
+    return path
+
+
+def text_under(page: Page, path: int | None) -> str:
     """Blocks in containers of a path; of the page's own best one if it has no such text.
 
     The path is widened to outer containers while what they add is not mostly
@@ -152,33 +254,13 @@ def text_under(page: Page, path: str | None) -> str:
     body of the page surrounds the article, so it adds only if most of that is
     text of its own, not of other containers.
     """
-    def inside(path: str) -> list[bool]:
-        found = []
-        for own, outer in zip(page.paths, page.outer):
-            found.append(own == path or outer >= 0 and found[outer])
-        return found
-
-    def widened(path: str) -> list[bool]:
-        held = inside(path)
-        at = page.paths.index(path) if path in page.paths else 0
-        if not any(held[c] for c, *_ in page.blocks):
-            return []
-        while at:
-            at = page.outer[at]
-            wider = inside(page.paths[at])
-            added = [b for b in page.blocks if wider[b[0]] and not held[b[0]]]
-            if not added:
-                continue
-            size, linked = sum(len(text) for _, text, _ in added), sum(n for *_, n in added)
-            own = sum(len(text) for c, text, _ in added if c == at)
-            whole = not at or page.outer[at] == 0 and page.paths[at].startswith(">body")
-            if 2 * linked >= size or whole and 2 * own <= size:
-                break
-            held = wider
-        return held
-
-    held = (widened(path) if path is not None else []) or widened(best_path(page)[0])
-    return "\n".join(text for container, text, _ in page.blocks if held[container]) if held else ""
+    path = None if path is None else _widened(page, path)
+    if path is None:
+        path = _widened(page, best_path(page)[0])
+    held: list[bool] = []
+    for own, outer in zip(page.paths, page.outer):
+        held.append(own == path or outer >= 0 and held[outer])
+    return "\n".join(text for container, text, _ in page.blocks if held[container])
 
 
 def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url",
@@ -194,17 +276,12 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"),
                         F.col(html).alias("html"), host_of(F.col(url)).alias("host"))
 
-    @F.pandas_udf("path string, score double")
-    def best(pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([best_path(read_page(p)) for p in pages], columns=["path", "score"])
-
-    @F.pandas_udf("string")
-    def text(pages: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([text_under(read_page(p), path) for p, path in zip(pages, paths)], dtype=object)
-
-    votes = (rows.select("host", best("html").alias("best")).where("best.score > 0")
+    best = by_slices("struct<path: bigint, score: double>",
+                     lambda: lambda pages: [best_path(read_page(p)) for p in pages])
+    text = by_slices("string", lambda: lambda pages: [text_under(read_page(p["html"]), p["path"]) for p in pages])
+    votes = (rows.select("host", best(F.col("html")).alias("best")).where("best.score > 0")
              .groupBy("host", F.col("best.path").alias("path"))
              .agg(F.count("*").alias("votes"), F.sum("best.score").alias("score")))
     winners = written(votes.groupBy("host").agg(F.max(F.struct("votes", "score", "path")).alias("won"))
                       .select("host", F.col("won.path").alias("path")), "host-paths")
-    return rows.join(winners, "host", "left").select("page_id", "url", text("html", "path").alias("text"))
+    return rows.join(winners, "host", "left").select("page_id", "url", text(F.struct("html", "path")).alias("text"))

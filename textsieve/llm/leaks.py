@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsieve.llm.tables import row_key, written
+from textsieve.llm.tables import by_slices, free_name, row_key, written
 
 #: Thai, Lao, Burmese, Khmer, kana and Chinese characters, which are written without spaces.
 UNSPACED = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ece\u1000-\u1049\u1780-\u17d3\u3005-\u3007\u3041-\u309a"
@@ -76,38 +76,37 @@ def _passages(docs: DataFrame, items: list[list[str]], length: int) -> DataFrame
     known = {n: np.unique(np.concatenate([_item_seeds(i, length) for i in items if min(length, len(i)) == n]))
              for n in {min(length, len(i)) for i in items if i}}
 
-    def of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = words_of(text)
-                own_codes = np.fromiter(map(codes.get, words, repeat(0)), "u8", len(words))
-                at, seeds = [], []
-                for n, of_items in known.items():
-                    all_seeds = _seeds(own_codes, n)
-                    places = np.flatnonzero(all_seeds)
-                    met = all_seeds[places]
-                    fits = of_items[np.searchsorted(of_items[:-1], met)] == met
-                    at.append(places[fits])
-                    seeds.append(met[fits])
-                if not sum(map(len, at)):
-                    continue
-                at, seeds = np.concatenate(at), np.concatenate(seeds)
-                order = np.argsort(at, kind="stable")
-                at, seeds = at[order], seeds[order]
-                cuts = np.flatnonzero(np.diff(at) > reach) + 1
-                for own, met in zip(np.split(at, cuts), np.split(seeds, cuts)):
-                    passage = words[max(0, own[0] - reach):own[-1] + length + reach]
-                    found.append((doc_id, " ".join(passage), np.unique(met).view("i8")))
-            yield pd.DataFrame(found, columns=["doc_id", "passage", "seeds"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(of, f"doc_id {kind}, passage string, seeds array<long>")
-
-
-def _leaks_of(docs: DataFrame, block: pd.DataFrame, length: int, least: float) -> DataFrame:
+    def seeded(text: str | None) -> list[tuple[str, np.ndarray]] | None:
+        words = words_of(text)
+        own_codes = np.fromiter(map(codes.get, words, repeat(0)), "u8", len(words))
+        at, seeds = [], []
+        for n, of_items in known.items():
+            all_seeds = _seeds(own_codes, n)
+            places = np.flatnonzero(all_seeds)
+            met = all_seeds[places]
+            fits = of_items[np.searchsorted(of_items[:-1], met)] == met
+            at.append(places[fits])
+            seeds.append(met[fits])
+        if not sum(map(len, at)):
+            return None
+        at, seeds = np.concatenate(at), np.concatenate(seeds)
+        order = np.argsort(at, kind="stable")
+        at, seeds = at[order], seeds[order]
+        cuts = np.flatnonzero(np.diff(at) > reach) + 1
+        return [(" ".join(words[max(0, own[0] - reach):own[-1] + length + reach]), np.unique(met).view("i8"))
+                for own, met in zip(np.split(at, cuts), np.split(seeds, cuts))]
+
+    found = by_slices("array<struct<passage: string, seeds: array<bigint>>>",
+                      lambda: lambda texts: [seeded(t) for t in texts])
+    return docs.select("doc_id", F.inline_outer(found(F.col("text")))).where("passage is not null")
+
+
+def _leaks_of(docs: DataFrame, block: DataFrame, length: int, least: float) -> DataFrame:
+    """Leaks of the items of ``block``, which a task can hold."""
     spark = docs.sparkSession
-    texts = [words_of(t) for t in block["text"]]
+    kind = block.schema["item_id"].dataType.simpleString()
+    block = block.collect()
+    texts = [words_of(r["text"]) for r in block]
     seeds = [(i, int(s)) for i, words in enumerate(texts) for s in _item_seeds(words, length).view("i8")]
     items = spark.createDataFrame(seeds or [(0, 0)], "item int, seed long")
     found = written(_passages(docs, texts, length), "seeded-passages")
@@ -128,9 +127,8 @@ def _leaks_of(docs: DataFrame, block: pd.DataFrame, length: int, least: float) -
                               for i, p in zip(batch["item"], batch["passage"])]
             yield batch[batch["score"] >= least]
 
+    names = spark.createDataFrame([(i, r["item_id"]) for i, r in enumerate(block)], f"item int, item_id {kind}")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    names = spark.createDataFrame([(i, x) for i, x in enumerate(block["item_id"].tolist())],
-                                  f"item int, item_id {block.attrs['kind']}")
     return (pairs.mapInPandas(scores, f"doc_id {kind}, passage string, item int, n_seeds long, score double")
             .join(names, "item").groupBy("doc_id", "item_id")
             .agg(F.max("score").alias("score"), F.max_by("passage", "score").alias("passage")))
@@ -150,24 +148,26 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: st
     of them. An item of fewer than ``length`` words is one seed, so its exact copies
     are found; if it is a single word, every document with that word has one. In
     scripts without spaces, characters count as words. Null and empty texts match
-    nothing. A null id stays null; repeated rows count once.
+    nothing. A null id stays null, also that of a test item; items without an id
+    count as one. Repeated rows count once.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    tests = items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).dropna()
+    tests = items.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).dropna(subset="text").distinct()
     blocks = max(1, math.ceil(tests.count() / block))
     found = None
     for i in range(blocks):
-        part = tests.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == i).toPandas()
-        part.attrs["kind"] = tests.schema["item_id"].dataType.simpleString()
+        part = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i)
         own = _leaks_of(rows, part, length, least)
         found = own if found is None else found.unionAll(own)
-    return found
+    return found if blocks == 1 else found.groupBy("doc_id", "item_id").agg(
+        F.max("score").alias("score"), F.max_by("passage", "score").alias("passage"))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, text: str = "text",
                   doc_id: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` that copy no test item, all columns kept; ids may be null or repeated."""
-    keyed = docs.withColumn("_key", row_key(F.col(doc_id), F.col(text)))
-    leaks = written(find_leaks(keyed, items, text, "_key", **options)
-                    .select(F.col("doc_id").alias("_key")).distinct(), "leaking-documents")
-    return keyed.join(leaks, "_key", "left_anti").select(*docs.columns)
+    key = free_name(docs, "_key")
+    keyed = docs.withColumn(key, row_key(F.col(doc_id), F.col(text)))
+    leaks = written(find_leaks(keyed, items, text, key, **options)
+                    .select(F.col("doc_id").alias(key)).distinct(), "leaking-documents")
+    return keyed.join(leaks, key, "left_anti").drop(key)

@@ -11,7 +11,8 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+
+from textsieve.llm.tables import by_slices
 
 SPACE_BITS = 18
 SAME = np.uint64(1 << 16)  # the shape of a word that repeats the one before
@@ -138,8 +139,7 @@ def score(text: Column, model: Model | None) -> Column:
     # Shipped as a plain value: the table has a fixed size.
     weights, bias = model.weights, model.bias
 
-    @F.pandas_udf(DoubleType())
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def scorer():
         codes = _Codes()
 
         def one(text: str | None) -> float:
@@ -147,10 +147,9 @@ def score(text: Column, model: Model | None) -> Column:
             total = 10.0 * float(weights[found].mean(dtype=np.float64)) if len(found) else 0.0
             return float(1 / (1 + np.exp(-np.clip(total + bias, -35, 35))))
 
-        for texts in batches:
-            yield pd.Series([one(t) for t in texts], dtype="float64")
+        return lambda texts: [one(t) for t in texts]
 
-    return of(text)
+    return by_slices("double", scorer)(text)
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:

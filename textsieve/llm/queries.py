@@ -30,7 +30,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, tokeniser measures and verdict of every document."""
-    return fertility.judge(read_table(spark, folder, DOCUMENTS), fertility.default_tokenizer())
+    return fertility.judge(read_table(spark, folder, DOCUMENTS), fertility.default_vocabularies())
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,10 @@ import math
 import re
 from collections import Counter
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsieve.llm.tables import written
+from textsieve.llm.tables import by_slices, free_name, written
 
 # Letters in either case; the value is kept if it has six characters.
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -125,11 +124,7 @@ def scan(text: str | None) -> list[tuple[int, int, int, str | None, int | None]]
 
 def spans(text: Column) -> Column:
     """``scan`` of whole texts as an array of structs."""
-    @F.pandas_udf(SPANS)
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([scan(t) for t in texts])
-
-    return of(text)
+    return by_slices(SPANS, lambda: lambda texts: [scan(t) for t in texts])(text)
 
 
 def dismissed_from(found: DataFrame, rate: float = 0.01) -> dict[str, int]:
@@ -141,7 +136,8 @@ def dismissed_from(found: DataFrame, rate: float = 0.01) -> dict[str, int]:
     short strings give the tests less to go by. Only counts per class and
     step, a bounded number, reach the driver.
     """
-    counts = (found.select(F.explode("spans").alias("s")).where("s.kind = 3")
+    # The outer form keeps Spark from testing the spans, and so finding them, twice.
+    counts = (found.select(F.explode_outer("spans").alias("s")).where("s.kind = 3")
               .groupBy("s.class", "s.step").count().collect())
     cuts = {}
     for name in {r["class"] for r in counts}:
@@ -179,7 +175,8 @@ def find_secrets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
     ``spans`` has every secret as ``kind:start:stop`` in code points, ``base``
     only those of known formats, and ``n_assign``, ``n_access`` and ``n_hex`` count
-    these. Null texts count as empty and have none. Repeated rows stay.
+    these. Strings of small letters alone count as words and are never reported.
+    Null texts count as empty and have none. Repeated rows stay.
     """
     found = written(docs.select(F.col(doc_id).alias("doc_id"), spans(F.col(text)).alias("spans")),
                     "secret-spans")
@@ -200,22 +197,20 @@ def redact_secrets(docs: DataFrame, text: str = "text", length: str | None = "n_
     """
     cuts = dismissed_from(docs.select(spans(F.col(text)).alias("spans")), rate)
 
-    @F.pandas_udf("string")
-    def redacted(texts: pd.Series) -> pd.Series:
-        def one(t: str | None) -> str | None:
-            parts, at = [], 0
-            for start, kind, stop, name, step in scan(t):
-                if (kind < 3 or step < cuts.get(name, 0)) and stop > at:
-                    if start >= at:
-                        parts += [t[at:start], mark]
-                    at = stop
-            return "".join([*parts, t[at:]]) if parts else t
-
-        return pd.Series([one(t) for t in texts], dtype=object)
-
-    changed = docs.withColumn("_redacted", redacted(F.col(text)))
+    def redacted(t: str | None) -> str | None:
+        parts, at = [], 0
+        for start, kind, stop, name, step in scan(t):
+            if (kind < 3 or step < cuts.get(name, 0)) and stop > at:
+                if start >= at:
+                    parts += [t[at:start], mark]
+                at = stop
+        return "".join([*parts, t[at:]]) if parts else None
+
+    # Only texts that change come back from Python.
+    name = free_name(docs, "_redacted")
+    changed = docs.withColumn(name, by_slices(
+        "string", lambda: lambda texts: [redacted(t) for t in texts])(F.col(text)))
+    new = {text: F.coalesce(name, text)}
     if length in docs.columns:
-        changed = changed.withColumn(length, F.when(
-            F.col("_redacted") != F.col(text), F.length("_redacted").cast(docs.schema[length].dataType))
-            .otherwise(F.col(length)))
-    return changed.withColumn(text, F.col("_redacted")).drop("_redacted")
+        new[length] = F.coalesce(F.length(name).cast(docs.schema[length].dataType), length)
+    return changed.withColumns(new).drop(name)

@@ -5,14 +5,12 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from textsieve.llm.components import connected_components
-from textsieve.llm.tables import row_key, written
+from textsieve.llm.tables import by_slices, free_name, row_key, written
 
 BITS = 64
 HASH_SEED = 42
@@ -44,11 +42,7 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     XXH64. A text with fewer words is one shingle; one without words, or
     null, has fingerprint zero.
     """
-    @F.pandas_udf(LongType())
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
-
-    return of(text)
+    return by_slices("bigint", lambda: lambda texts: [simhash(t, shingle) for t in texts])(text)
 
 
 def _rotated(fp: Column, start: int) -> Column:
@@ -162,5 +156,7 @@ def keep_one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
                                  fingerprint(F.col(text), shingle).alias("fp")), "fingerprints")
     least = marked.groupBy("fp").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("one"))
     first = (least.join(_components(marked, max_distance).select("fp", "component"), "fp")
-             .groupBy("component").agg(F.min("one").alias("one")).select(F.col("one.key").alias("_key")))
-    return docs.withColumn("_key", key).join(first, "_key").dropDuplicates(["_key"]).select(*docs.columns)
+             .groupBy("component").agg(F.min("one").alias("one")))
+    name = free_name(docs, "_key")
+    return (docs.withColumn(name, key).join(first.select(F.col("one.key").alias(name)), name)
+            .dropDuplicates([name]).drop(name))

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsieve.llm.tables import written
 from textsieve.session import cut_lineage
 
 #: Verdict and host with the start of the path; the longest rule that fits wins.
@@ -48,25 +49,22 @@ def host_links(pages: DataFrame, host: str = "host", html: str = "html") -> Data
 
 
 def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85,
-                 rounds: int = 30, tolerance: float = 1e-4, by_receiver: bool = False) -> DataFrame:
+                 rounds: int = 30, tolerance: float = 1e-4) -> DataFrame:
     """Personalised PageRank of hosts: one ``rank`` for each ``kind`` and ``host``.
 
     ``seeds`` names the ``kind``, "trust" or "distrust", of the ``host``s that start with
-    one unit each. Trust follows the links; distrust goes against them, to the
-    hosts that link to a distrusted one. Each host divides its rank among those
-    it passes it to. With ``by_receiver``, a host takes from each of the others as
-    much as their part in its own links instead, so that ranks don't shrink with the
-    number of receivers. Rounds end when the ranks change by less than
-    ``tolerance`` in all.
+    one unit each. Trust follows the links, and each host divides its own among the
+    hosts that it links to. Distrust goes against the links: a host takes it from
+    each host that it links to by that one's part in its links, so that it doesn't
+    shrink with the number of hosts that link to a distrusted one. Rounds end when
+    the ranks change by less than ``tolerance`` in all.
     """
-    def share(kind: str, a: str, b: str) -> DataFrame:
-        divided = b if by_receiver else a
-        return links.join(links.groupBy(divided).agg(F.sum("n").alias("total")), divided).select(
-            F.lit(kind).alias("kind"), F.col(a).alias("host"), F.col(b).alias("to"),
-            (F.col("n") / F.col("total")).alias("share"))
-
-    flows = cut_lineage(share("trust", "source", "target").unionAll(
-        share("distrust", "target", "source")))
+    parts = links.join(links.groupBy("source").agg(F.sum("n").alias("total")), "source").withColumn(
+        "share", F.col("n") / F.col("total"))
+    flows = cut_lineage(parts.select(F.explode(F.array(
+        F.struct(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "share"),
+        F.struct(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "share")
+    )).alias("flow")).select("flow.*"))
     start = seeds.select("kind", "host", F.lit(1 - damping).alias("rank"))
     ranks = cut_lineage(start)
     for _ in range(rounds):
@@ -88,9 +86,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
 
     Where no rule fits, the host decides. Hosts with most of their pages allowed
     by rules are trusted from the start, those with most of them blocked are
-    distrusted, and both spread over the links between hosts: distrust by the
-    part of a host's own links that leads to distrusted hosts, trust by the part of
-    the links to it that comes from trusted ones. A host is blocked if its distrust
+    distrusted, and both spread over the links between hosts: trust as in PageRank,
+    distrust by the part of a host's own links that leads to distrusted hosts. A host is blocked if its distrust
     exceeds its trust and ``least_distrust``, which for direct links is about a
     thirteenth of them; hosts that neither reaches are allowed, and so are URLs
     without a host. Null pages have no links; repeated rows stay.
@@ -106,11 +103,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
              .agg(share("allow").alias("allowed"), share("block").alias("blocked"))
              .select("host", F.when(F.col("allowed") > 0.5, "trust").when(
                  F.col("blocked") > 0.5, "distrust").alias("kind")).where("kind is not null"))
-    ranks = spread_trust(cut_lineage(seeds), host_links(rows), by_receiver=True)
+    ranks = spread_trust(cut_lineage(seeds), host_links(rows))
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0))
-    blocked = (ranks.groupBy("host").agg(of("trust").alias("trust"), of("distrust").alias("distrust"))
-               .where((F.col("distrust") > F.col("trust")) & (F.col("distrust") >= least_distrust))
-               .select("host", F.lit("block").alias("by_host")))
+    # Written first, so that Spark knows how many hosts are blocked when it joins the pages.
+    blocked = written(ranks.groupBy("host").agg(of("trust").alias("trust"), of("distrust").alias("distrust"))
+                      .where((F.col("distrust") > F.col("trust")) & (F.col("distrust") >= least_distrust))
+                      .select("host", F.lit("block").alias("by_host")), "blocked-hosts")
     return judged.drop("html").join(blocked, "host", "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce("verdict", "by_host", F.lit("allow")).alias("verdict"))
