@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsieve.llm import archives, fertility, html_text, leaks, pieces, quality, secrets, simhash, substrings, url_filter
+from textsieve.llm import (archives, fertility, html_text, leaks, minhash, pieces, quality, search, secrets, simhash,
+                           substrings, url_filter)
 from textsieve.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from textsieve.tables import read_table
 
@@ -69,3 +70,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", pieces.encode_and_verify(F.col("text"), model).alias("found"))
     return docs.select("doc_id", "found.token_ids", F.size("found.token_ids").cast("long").alias("n_tokens"),
                        "found.restored")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each test item best."""
+    return search.search(search.build_index(read_table(spark, folder, DOCUMENTS)), read_table(spark, folder, BENCHMARK))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document among texts that share most of their sequences of four words."""
+    return minhash.near_duplicates(read_table(spark, folder, DOCUMENTS), words=4)
