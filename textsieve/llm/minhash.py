@@ -47,11 +47,13 @@ def _likeness(a: Column, b: Column, k: int) -> Column:
 
 
 def _lists(sets: DataFrame) -> DataFrame:
-    """Inverted lists: (``value``, ``id``) for the rarer retained values of each set.
+    """Inverted lists: (``value``, ``id``, ``shared``) for the rarer retained values of each set.
 
     Similar sets share at least a part ``SHARED`` of their sketches, so they also
     share one of the others. Leaving out the most common values
-    keeps a passage that many texts have from bringing them all together.
+    keeps a passage that many texts have from bringing them all together. ``shared``
+    is how often other sets have the values of this one; among edited copies of a text, it
+    is highest for those with the fewest edits.
     """
     values = sets.select("id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
@@ -59,8 +61,9 @@ def _lists(sets: DataFrame) -> DataFrame:
            .agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("met")))
     # Values that no other set has come first in the order, and need no list.
     wanted = F.col("size") - F.greatest(F.floor(F.col("size") * SHARED), F.lit(1)) + 1 - (F.col("size") - F.size("met"))
-    return (met.select("id", F.slice("met", 1, F.greatest(wanted, F.lit(0)).cast("int")).alias("met"))
-            .select("id", F.explode("met.value").alias("value")))
+    shared = F.aggregate("met", F.lit(0).cast("long"), lambda total, m: total + m["n"])
+    return (met.select("id", shared.alias("shared"), F.slice("met", 1, F.greatest(wanted, F.lit(0)).cast("int")).alias("met"))
+            .select("id", "shared", F.explode("met.value").alias("value")))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, k: int, least: int) -> DataFrame:
@@ -92,14 +95,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int,
 def _links(sets: DataFrame, texts: DataFrame, words: int, k: int, least: int) -> DataFrame:
     """Confirmed links (``a``, ``b``) that connect all similar sets.
 
-    First each set is compared with the sets that come first in its lists, the two
-    that it meets there most often. That joins the members of large groups at once,
+    First each set is compared with those that have most in common with all others of
+    its lists, the two of them that it meets most often. That joins the members of large groups at once,
     so that afterwards only pairs from different groups are left, of which
     each list gives all.
     """
     lists = written(_lists(sets), "sketch-lists")
-    first = lists.groupBy("value").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    met = (lists.join(first, "value").where("a < id").groupBy(F.col("id").alias("b"), "a")
+    first = lists.groupBy("value").agg(F.max_by("id", F.struct("shared", "id")).alias("a"), F.count("*").alias("n")).where("n > 1")
+    met = (lists.join(first, "value").where("a <> id").groupBy(F.col("id").alias("b"), "a")
            .agg(F.count("*").alias("times")))
     nearest = met.groupBy("b").agg(F.max(F.struct("times", "a")).alias("one"), F.min(F.struct(-F.col("times"), "a")).alias("two"))
     nearest = nearest.select("b", F.explode(F.array_distinct(F.array("one.a", "two.a"))).alias("a"))
