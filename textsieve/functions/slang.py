@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsieve.functions.text import WORD, slang_bucket, token_key, whitespace_tokens
+from textsieve.functions.text import WORD, term_bucket, token_key, whitespace_tokens
 
 
 def matchable_terms(dictionary: DataFrame, term_col: str = "term",
@@ -30,13 +32,22 @@ def slang_map(dictionary: DataFrame, term_col: str = "term",
     cleaning stays a map over the rows. The dictionary is a list that people
     keep; it is read on the driver.
     """
-    terms = matchable_terms(dictionary, term_col, expansion_col)
-    buckets = max(1, terms.count() // 4)
-    found = (terms.groupBy(slang_bucket(F.col("term"), F.lit(buckets)).alias("b"))
-             .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct(
-                 "term", F.coalesce("expansion", F.lit("")))))).alias("m")).collect())
-    maps = dict((r["b"], r["m"]) for r in found)
-    text = "[" + ",".join(maps.get(i, "{}") for i in range(buckets)) + "]"
+    return lookup_column(lookup_text(matchable_terms(dictionary, term_col, expansion_col)))
+
+
+def lookup_text(terms: DataFrame) -> str:
+    """A table of (``term``, ``expansion``) as JSON text of small maps, for ``lookup_column``."""
+    rows = terms.select("term", F.coalesce("expansion", F.lit("")).alias("expansion"))
+    buckets = max(1, rows.count() // 4)
+    found = rows.select(term_bucket(F.col("term"), F.lit(buckets)).alias("b"), "term", "expansion").collect()
+    maps: list[dict] = [{} for _ in range(buckets)]
+    for r in found:
+        maps[r["b"]][r["term"]] = r["expansion"]
+    return json.dumps(maps, ensure_ascii=False)
+
+
+def lookup_column(text: str) -> Column:
+    """The maps of ``lookup_text`` as a literal column."""
     return F.from_json(F.lit(text), "array<map<string,string>>")
 
 
@@ -50,4 +61,4 @@ def slang_hits(df: DataFrame, id_col: str, text_col: str,
     return tokens.join(terms, "term", "inner")
 
 
-__all__ = ["slang_map", "matchable_terms", "slang_hits"]
+__all__ = ["slang_map", "lookup_text", "lookup_column", "matchable_terms", "slang_hits"]

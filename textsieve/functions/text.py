@@ -70,11 +70,16 @@ def token_key(token: Column) -> Column:
     return F.regexp_replace(token, NON_WORD, "")
 
 
-def slang_bucket(key: Column, buckets: Column) -> Column:
+def term_bucket(key: Column, buckets: Column) -> Column:
     """Which of several small maps holds a term."""
     return F.pmod(F.hash(key), buckets)
 
 
+def looked_up(key: Column, maps: Column) -> Column:
+    """What several small maps give for a term, or NULL."""
+    return F.try_element_at(F.get(maps, term_bucket(key, F.size(maps))), key)
+
+
 def expand_slang(c: Column | str, slang: Column) -> Column:
     """Replace whole whitespace tokens whose key is a dictionary term.
 
@@ -83,12 +88,9 @@ def expand_slang(c: Column | str, slang: Column) -> Column:
     its punctuation (``¿xq?`` -> ``porque``); a miss keeps the token. Tokens
     are joined with single spaces.
     """
-    def expansion(key: Column) -> Column:
-        return F.try_element_at(F.get(slang, slang_bucket(key, F.size(slang))), key)
-
     # The one-element array binds the key, so that it is computed once a token.
     replaced = F.transform(whitespace_tokens(c), lambda t: F.coalesce(
-        F.get(F.transform(F.array(token_key(t)), expansion), F.lit(0)), t))
+        F.get(F.transform(F.array(token_key(t)), lambda key: looked_up(key, slang)), F.lit(0)), t))
     return F.array_join(replaced, " ")
 
 

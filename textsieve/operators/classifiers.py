@@ -7,6 +7,7 @@ the driver: the label list, class counts and the fitted parameters.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -131,14 +132,15 @@ def fit_logistic(train: DataFrame, label_col: str, c: float = 1.0, balanced: boo
 
 def fit_random_forest(train: DataFrame, label_col: str, num_trees: int = 100, seed: int = 42,
                       max_depth: int = 30, max_bins: int = 32, features_col: str = "features",
-                      id_col: str = "row_id", parts: int = 8) -> FittedClassifier:
+                      id_col: str = "row_id", rows_per_part: int = 10_000) -> FittedClassifier:
     """Random forest of Gini trees on bootstrap samples, sqrt features per split.
 
     MLlib caps the depth at 30; thresholds are binned into ``max_bins``. It draws
-    its samples by partition and row, so the rows are dealt by id into ``parts``
-    sorted partitions: equal data and seed give equal trees.
+    its samples by partition and row, so the rows are dealt by id into sorted
+    partitions, as many as their number asks for: equal data and seed give equal trees.
     """
     labels = sorted_labels(train, label_col)
+    parts = math.ceil(train.count() / rows_per_part)
     data = (train.withColumn("_label", label_index(label_col, labels))
             .repartition(parts, id_col).sortWithinPartitions(id_col))
     rf = RandomForestClassifier(featuresCol=features_col, labelCol="_label", numTrees=num_trees,
@@ -152,30 +154,28 @@ def fit_random_forest(train: DataFrame, label_col: str, num_trees: int = 100, se
 class NaiveBayesModel:
     """Multinomial Naive Bayes with add-one smoothing over TF-IDF weights.
 
-    ``log_theta`` holds one row per vocabulary index with the log
-    probabilities of that term in each class (label order), so its size is
-    bounded by the vocabulary cap times the number of classes.
+    ``log_theta`` holds, for each class in label order, the log probability of
+    every term by its index, so its size is bounded by the vocabulary cap times
+    the number of classes.
     """
 
     labels: list
     log_prior: list[float]
-    log_theta: DataFrame  # (idx int, lt array<double>)
+    log_theta: list[list[float]]
 
     def predict(self, arrays: DataFrame, id_col: str = "row_id",
                 keep: tuple[str, ...] = ()) -> DataFrame:
         """``(id, *keep, predicted, score)`` from ``(id, indices, values)`` rows.
 
-        Each row's terms are joined to the term table and summed per
-        class; a row without known terms is scored by the priors alone.
-        predicted is the arg-max (ties to the first label), score the softmax
-        probability of the second label.
+        Each row's terms are weighted and summed in place; a row without
+        known terms is scored by the priors alone. predicted is the arg-max (ties
+        to the first label), score the softmax probability of the second label.
         """
         k = len(self.labels)
-        terms = long_weights(arrays, id_col, keep)
-        joined = terms.join(self.log_theta, "idx", "left")
-        sums = [F.sum(F.col("weight") * F.coalesce(F.col("lt")[c], F.lit(0.0))).alias(f"_s{c}")
-                for c in range(k)]
-        per_row = joined.groupBy(id_col, *keep).agg(*sums)
+        theta = F.from_json(F.lit(json.dumps(self.log_theta)), "array<array<double>>")
+        log_odds = lambda c: F.aggregate(F.zip_with("indices", "values", lambda i, v: v * F.get(F.get(theta, F.lit(c)), i)),
+                                         F.lit(0.0), lambda total, w: total + w)
+        per_row = arrays.select(id_col, *keep, *(log_odds(c).alias(f"_s{c}") for c in range(k)))
         scores = [F.col(f"_s{c}") + F.lit(self.log_prior[c]) for c in range(k)]
         best = F.greatest(*scores)
         first_best = F.coalesce(*[F.when(scores[c] == best, F.lit(c)) for c in range(k)])
@@ -194,23 +194,17 @@ def fit_naive_bayes(train_arrays: DataFrame, label_col: str, vocab_size: int,
     ``prior_c = n_c / n``.
     """
     labels = sorted_labels(train_arrays, label_col)
-    k = len(labels)
-    spark = train_arrays.sparkSession
     class_rows = train_arrays.groupBy(label_col).count().collect()
     n_c = {r[0]: r[1] for r in class_rows}
     n = sum(n_c.values())
     log_prior = [math.log(n_c[lab] / n) for lab in labels]
 
     terms = long_weights(train_arrays, id_col, (label_col,)).where(F.col("idx").isNotNull())
-    n_ct = terms.groupBy(label_col, "idx").agg(F.sum("weight").alias("n_ct"))
+    n_ct = stored(terms.groupBy(label_col, "idx").agg(F.sum("weight").alias("n_ct")), "class_terms")
     totals = {r[0]: r[1] for r in n_ct.groupBy(label_col).agg(F.sum("n_ct")).collect()}
     denom = [totals.get(lab, 0.0) + alpha * vocab_size for lab in labels]
 
-    grid = spark.range(vocab_size).select(F.col("id").cast("int").alias("idx"))
-    pivot = (n_ct.withColumn("_c", label_index(label_col, labels).cast("int"))
-             .groupBy("idx").agg(F.map_from_entries(F.collect_list(
-                 F.struct("_c", "n_ct"))).alias("_m")))
-    lt = F.array(*[F.log((F.coalesce(F.col("_m")[c], F.lit(0.0)) + alpha) / F.lit(denom[c]))
-                   for c in range(k)])
-    theta = grid.join(pivot, "idx", "left").select("idx", lt.alias("lt"))
-    return NaiveBayesModel(labels, log_prior, stored(theta, "naive_bayes_terms"))
+    theta = [[math.log(alpha / d)] * vocab_size for d in denom]
+    for r in n_ct.select(label_index(label_col, labels).cast("int").alias("c"), "idx", "n_ct").collect():
+        theta[r["c"]][r["idx"]] = math.log((r["n_ct"] + alpha) / denom[r["c"]])
+    return NaiveBayesModel(labels, log_prior, theta)

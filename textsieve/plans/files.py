@@ -11,7 +11,7 @@ from textsieve.operators import profiling as P
 from textsieve.session import run_dir
 from textsieve.sources.csv import read_csv, write_csv
 from textsieve.sources.workbook import cells_to_posts
-from textsieve.tables import POSTS_TRAIN, SHARED_STRINGS, SHEET_CELLS, read_table
+from textsieve.tables import POSTS_TRAIN, SHARED_STRINGS, SHEET_CELLS, read_dealt, read_table
 
 # A read-back treats only the empty field as missing, so texts such as "NA"
 # survive a round trip unchanged.
@@ -25,7 +25,7 @@ def read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def repair_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Training posts with every text column repaired; other columns unchanged."""
-    return repair_string_columns(read_table(spark, folder, POSTS_TRAIN))
+    return repair_string_columns(read_dealt(spark, folder, POSTS_TRAIN))
 
 
 def csv_sink_bom(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textsieve.functions.ngrams import CHAR, WORD_ANALYZER
 from textsieve.functions.repair import repair_string_columns
 from textsieve.functions.slang import slang_map
-from textsieve.functions.stemming import stem_text
+from textsieve.functions.stemming import known_stems, stem_text
 from textsieve.functions.text import clean_text, clean_text_light, null_if_missing
 from textsieve.operators import classifiers as C
 from textsieve.operators import evaluation as E
@@ -17,7 +17,7 @@ from textsieve.operators.profiling import class_distribution
 from textsieve.operators.sampling import sample_rows, stratified_split
 from textsieve.session import run_dir, stored
 from textsieve.sources.csv import write_csv
-from textsieve.tables import POSTS_TEST, POSTS_TRAIN, SLANG_TERMS, read_table
+from textsieve.tables import POSTS_TEST, POSTS_TRAIN, SLANG_TERMS, read_dealt, read_table
 
 SPLIT = ("split",)
 
@@ -31,7 +31,7 @@ def repair_and_clean(spark: SparkSession, folder: str, out: str) -> dict[str, Da
     slang = slang_map(read_table(spark, folder, SLANG_TERMS))
     result = {}
     for name, table in (("train", POSTS_TRAIN), ("test", POSTS_TEST)):
-        cleaned = stored(repair_string_columns(read_table(spark, folder, table)).withColumn(
+        cleaned = stored(repair_string_columns(read_dealt(spark, folder, table)).withColumn(
             "tweet_text_clean", clean_text("tweet_text", slang)), f"cleaned_{name}")
         write_csv(cleaned.drop("tweet_text_clean"), f"{out}/repaired_{name}", bom=True)
         write_csv(cleaned, f"{out}/cleaned_{name}", bom=True)
@@ -82,7 +82,7 @@ def train_evaluate_stemmed_job(spark: SparkSession, folder: str, out_dir: str |
     """
     out = out_dir or run_dir(spark, "train_evaluate_stemmed_job")
     tables = repair_and_clean(spark, folder, out)
-    stemmed = {name: stored(table.withColumn("tweet_text_stemmed", stem_text("tweet_text_clean")),
+    stemmed = {name: stored(table.withColumn("tweet_text_stemmed", stem_text("tweet_text_clean", known_stems(table, "tweet_text_clean"))),
                             f"stemmed_{name}") for name, table in tables.items()}
     for name, table in stemmed.items():
         write_csv(table, f"{out}/stemmed_{name}", bom=True)
@@ -137,7 +137,7 @@ def word_baseline_job(spark: SparkSession, folder: str, out_dir: str | None = No
     confusion matrix, and up to 20 sampled incorrect validation rows.
     """
     out = out_dir or run_dir(spark, "word_baseline_job")
-    posts = read_table(spark, folder, POSTS_TRAIN).select(
+    posts = read_dealt(spark, folder, POSTS_TRAIN, "row_id", "class", "tweet_text").select(
         "row_id", "class", "tweet_text", clean_text_light("tweet_text").alias("tweet_text_clean"))
     labelled = posts.where(F.col("class").isNotNull())
     class_distribution(labelled).write.parquet(f"{out}/class_distribution")

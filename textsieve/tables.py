@@ -15,3 +15,13 @@ SLANG_TERMS = "slang_terms"
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_dealt(spark: SparkSession, folder: str, name: str, *columns: str, key: str = "row_id") -> DataFrame:
+    """The ``columns`` of a table, all by default, with its rows dealt out by ``key``.
+
+    For work on each text that costs far more than a shuffle of the text: a file's row
+    groups can't be split, so few or uneven ones would leave most cores idle.
+    """
+    table = read_table(spark, folder, name)
+    return (table.select(*columns) if columns else table).repartition(key)
