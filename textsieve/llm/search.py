@@ -13,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from textsieve.llm.tables import by_slices, written
 #: Lower-cases A-Z and turns all other ASCII characters but letters and digits into spaces.
 PLAIN = bytes(ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 SCALE = 1_000_000_000
+POSTINGS = 1_000_000  # words of documents that are searched at once
 
 
 def terms_of(text: str | None) -> list[str]:
@@ -46,8 +48,8 @@ class Index:
 def build_index(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Index:
     """Index all words of all documents; those without a word are left out.
 
-    Documents are sorted by normaliser, and a range of them may start or end inside a
-    stratum, so that a frequent length is shared by several tasks.
+    Documents are dealt into parts of even size, which hold a mix of lengths and are
+    sorted by normaliser, so that each stratum is shared by all tasks.
     """
     def count(t: str | None) -> tuple:
         found = Counter(terms_of(t))
@@ -60,7 +62,7 @@ def build_index(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     size, total = found.agg(F.count("*"), F.sum("n")).first()
     m = F.expr(f"100 - 75 + (75 * n * {size}) div {total or 1}")
     placed = (found.select("doc_id", m.alias("m"), "terms", "counts")
-              .repartitionByRange("m", F.xxhash64("doc_id")).sortWithinPartitions("m"))
+              .hint("rebalance").sortWithinPartitions("m"))
     return Index(written(placed, "search-index"), size)
 
 
@@ -124,6 +126,13 @@ def _ranges(start: np.ndarray, stop: np.ndarray, value: np.ndarray) -> tuple[np.
     return np.repeat(start - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), np.repeat(value, sizes)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive documents with about ``POSTINGS`` words together."""
+    ends = np.cumsum(pc.list_value_length(batch.column("terms")).to_numpy()) // POSTINGS
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def _search(index: Index, texts: list[str], top: int) -> DataFrame:
     """The best documents of each task for queries that a task can hold: ``query``, ``doc_id`` and ``score``."""
     spark = index.documents.sparkSession
@@ -142,8 +151,8 @@ def _search(index: Index, texts: list[str], top: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: list[list[tuple]] = [[] for _ in queries.words]
-        for batch in batches:
-            if not len(batch) or not queries.terms:
+        for batch in chain.from_iterable(map(_slices, batches)):
+            if not queries.terms:
                 continue
             ids = batch.column("doc_id")
             rank = np.empty(len(batch), "i8")
