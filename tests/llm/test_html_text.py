@@ -64,3 +64,14 @@ def test_hosts_vote_on_the_path(frame):
     got = sorted((r.page_id, r.text) for r in extract_text(rows).collect())[5:]
     assert got == [(7, "short"), (8, "a much longer aside"), (9, "other template"), (10, ""), (10, "")]
     assert extract_text(rows.limit(0)).count() == 0
+
+
+def test_inserts_longer_than_the_article_are_left_out():
+    for insert in ('<div class="ad">', '<div class="notice">', "<form>"):
+        text = f"{insert}{'Much longer than the article. ' * 5}</{insert[1:].split()[0].strip('>')}>"
+        assert own_text(f"<body><article><p>Short.</p>{text}</article></body>") == "Short."
+    assert own_text("<article><header><h1>Title</h1><p>By me</p></header><p>Text.</p></article>") == "Title\nText."
+
+
+def test_deep_pages_take_linear_time():
+    assert own_text("<div>" * 50_000 + "</b>" * 50_000 + "deep") == "deep"

@@ -76,3 +76,10 @@ def test_short_items_and_scripts_without_spaces(frame):
             (4, "คำถามคือน้ำเดือดที่กี่องศาครับ"), (5, "Ada was who they said"), (6, "今天天气很好"), (7, "?!")]
     got = find_leaks(frame(docs, "doc_id long, text string"), frame(items, "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id, r.score) for r in got.collect()) == [(i, i, 1.0) for i in range(1, 5)]
+
+
+def test_items_without_an_id_and_columns_of_any_name(frame):
+    items, _ = corpus()
+    docs = frame([(1, items[0][1], "a"), (2, "free of copies", "b")], "doc_id long, text string, _key string")
+    kept = without_leaks(docs, frame([(None, items[0][1])], "item_id long, text string"))
+    assert [tuple(r) for r in kept.collect()] == [(2, "free of copies", "b")]
