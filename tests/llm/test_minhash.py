@@ -53,6 +53,21 @@ def test_equals_all_pairs(frame, words):
     assert 62 < len(set(expected.values())) < len(docs) - 60
 
 
+def test_many_edited_copies_that_are_hardly_similar(frame):
+    draw = random.Random(5)
+    base = [f"w{draw.randrange(5000)}" for _ in range(120)]
+    docs = []
+    for i in range(250):
+        own = list(base if i < 50 or i % 3 else docs[i - 50][1].split())  # some are copies of copies
+        for _ in range(draw.randrange(1, 7)):
+            at = draw.randrange(len(own))
+            own[at:at + draw.randrange(2)] = [f"new{draw.random()}"] * draw.randrange(2)
+        docs.append((i, " ".join(own)))
+    expected = loop_components(docs, 4, 80)
+    got = near_duplicates(frame(docs, "doc_id long, text string"), words=4).collect()
+    assert {r.doc_id: r.component_id for r in got} == expected and 5 < len(set(expected.values())) < 200
+
+
 def test_null_and_repeated_ids(frame):
     a, b = "one text on boats and the sea", "another on trains at night"
     rows = frame([(4, a), (4, a), (None, a), (None, b), (None, None), (5, a), (5, b)], "doc_id long, text string")

@@ -66,61 +66,85 @@ def _lists(sets: DataFrame) -> DataFrame:
             .select("id", "shared", F.explode("met.value").alias("value")))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, k: int, least: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose sketches are alike and whose full sets are similar."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"),
-                                    F.col("sketch").alias(f"sketch_{name}"))
-    likely = (pairs.join(side("a"), "a").join(side("b"), "b")
-              .where(100 * F.least("n_a", "n_b") >= least * F.greatest("n_a", "n_b"))
-              .where(_likeness(F.col("sketch_a"), F.col("sketch_b"), k) >= SHARED).select("a", "b"))
-    likely = written(likely, "likely-pairs")
+def _compared(pairs: DataFrame, texts: DataFrame, words: int, least: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) with the differences of their full sets.
+
+    ``linked`` tells whether they are similar. ``apart`` lists the sequences that only one of the two
+    has, those of ``b`` first. Another set that is similar to ``b`` has one of the first ``many`` of them
+    apart from ``a`` as well, and one of the first ``few`` if it isn't linked with ``a``.
+    """
+    near, far = 100 + least, 100 - least
 
     def compare():
         recent = lru_cache(64)(lambda text: shingles(text, words))
+        hashes = lambda found: sorted(xxhash.xxh64_intdigest(s) - (1 << 63) for s in found)
 
-        def similar(pair: dict) -> bool:
+        def differences(pair: dict) -> dict:
             a, b = recent(pair["text_a"]), recent(pair["text_b"])
-            both = len(a & b)
-            return 100 * both >= least * (len(a) + len(b) - both)
+            apart = hashes(b - a) + hashes(a - b)
+            n = len(apart)
+            many = min(n, far * len(b) // least + 1)
+            common = (near * n - far * (len(b) - len(a))) // (2 * near) + 1
+            few, linked = min(many, n - common + 1), near * n <= far * (len(a) + len(b))
+            return {"linked": linked, "few": few, "many": few if linked else many, "apart": apart}
 
-        return lambda pairs: [similar(p) for p in pairs]
+        return lambda pairs: [differences(p) for p in pairs]
 
     of = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = written(texts.join(wanted, "id", "left_semi"), "likely-texts")
-    return (likely.join(of("a"), "a").join(of("b"), "b")
-            .where(by_slices("boolean", compare)(F.struct("text_a", "text_b"))).select("a", "b"))
+    found = by_slices("struct<linked: boolean, few: int, many: int, apart: array<bigint>>", compare)
+    return (pairs.join(of("a"), "a").join(of("b"), "b")
+            .select("a", "b", found(F.struct("text_a", "text_b")).alias("found")).select("a", "b", "found.*"))
+
+
+def _marked_pairs(near: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (``x``, ``y``) of different groups that differ from one text ``a`` in the same way."""
+    placed = (near.join(groups.withColumnRenamed("id", "b"), "b", "left")
+              .withColumn("own", F.coalesce("component", "b")))
+    mixed = placed.groupBy("a").agg(F.min("own").alias("one"), F.max("own").alias("other")).where("one <> other")
+    marks = (placed.join(mixed, "a", "left_semi")
+             .select("a", "b", "own", "linked", F.col("few").alias("first"), F.posexplode(F.slice("apart", 1, F.col("many"))))
+             .select("a", F.col("col").alias("mark"), "b", "own", "linked", F.expr("pos < first").alias("few")))
+    marks = written(marks, "marks")
+    main = (marks.groupBy("a", "mark", "own").agg(F.count("*").alias("n")).groupBy("a", "mark")
+            .agg(F.max(F.struct("n", "own"))["own"].alias("main"), F.count("*").alias("groups")).where("groups > 1"))
+    marks = written(marks.join(main.drop("groups"), ["a", "mark"]), "shared-marks")
+    # The members of the largest group of a mark are compared with those of the others only.
+    x = marks.where("few").select("a", "mark", F.col("b").alias("x"), F.col("own").alias("own_x"), "linked", "main")
+    y = marks.select("a", "mark", F.col("b").alias("y"), F.col("own").alias("own_y"), "few", F.expr("own <> main").alias("beside"))
+    pairs = (x.where("own_x <> main").join(y, ["a", "mark"])
+             .unionAll(x.where("own_x = main").join(y.where("beside"), ["a", "mark"])))
+    return (pairs.where("own_x <> own_y and (linked or few)")
+            .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.min("a").alias("a")))
 
 
 def _links(sets: DataFrame, texts: DataFrame, words: int, k: int, least: int) -> DataFrame:
     """Confirmed links (``a``, ``b``) that connect all similar sets.
 
-    First each set is compared with those that have most in common with all others of
-    its lists, the two of them that it meets most often. That joins the members of large groups at once,
-    so that afterwards only pairs from different groups are left, of which
-    each list gives all.
+    Each list is led by the set that has most in common with the others of its lists, and
+    every member is compared with that one. Thousands of edited copies of a text are mostly alike
+    without being similar. Two of them that aren't both linked with the leading set can only be similar if
+    they differ from it in the same way, so only such pairs are compared, by
+    their differences.
     """
     lists = written(_lists(sets), "sketch-lists")
     first = lists.groupBy("value").agg(F.max_by("id", F.struct("shared", "id")).alias("a"), F.count("*").alias("n")).where("n > 1")
-    met = (lists.join(first, "value").where("a <> id").groupBy(F.col("id").alias("b"), "a")
-           .agg(F.count("*").alias("times")))
-    nearest = met.groupBy("b").agg(F.max(F.struct("times", "a")).alias("one"), F.min(F.struct(-F.col("times"), "a")).alias("two"))
-    nearest = nearest.select("b", F.explode(F.array_distinct(F.array("one.a", "two.a"))).alias("a"))
-    links = written(_confirmed(nearest, sets, texts, words, k, least), "first-links")
-
-    groups = written(connected_components(links), "first-groups")
-    placed = lists.join(groups, "id", "left").select("value", "id", F.coalesce("component", "id").alias("group"))
-    placed = written(placed, "grouped-lists")
-    # Of each list, the members outside its largest group are compared with all others.
-    main = (placed.groupBy("value", "group").agg(F.count("*").alias("n")).groupBy("value")
-            .agg(F.max(F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-            .select("value", "main.group"))
-    main = written(main.withColumnRenamed("group", "main"), "largest-groups")
-    mixed = placed.join(main, "value")
-    others = mixed.where("group <> main").select("value", F.col("id").alias("x"), F.col("group").alias("own"))
-    pairs = (others.join(mixed, "value").where("own <> group and (group = main or x < id)")
-             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
-    return links.unionAll(_confirmed(pairs, sets, texts, words, k, least))
+    near = lists.join(first, "value").where("a <> id").select("a", F.col("id").alias("b")).distinct()
+    near = written(near, "led-pairs")
+    wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = written(texts.join(wanted, "id", "left_semi"), "led-texts")
+    near = written(_compared(near, texts, words, least), "differences")
+    links = near.where("linked").select("a", "b")
+
+    pairs = written(_marked_pairs(near, written(connected_components(links), "first-groups")), "marked-pairs")
+    side = lambda name: sets.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    likely = (pairs.join(side("x"), "x").join(side("y"), "y")
+              .where(_likeness(F.col("sketch_x"), F.col("sketch_y"), k) >= SHARED).select("a", "x", "y", "n_x", "n_y"))
+    of = lambda name: near.select("a", F.col("b").alias(name), F.col("apart").alias(f"apart_{name}"))
+    both = F.size(F.array_intersect("apart_x", "apart_y"))
+    differences = F.size("apart_x") + F.size("apart_y") - 2 * both
+    similar = (100 + least) * differences <= (100 - least) * (F.col("n_x") + F.col("n_y"))
+    return links.unionAll(likely.join(of("x"), ["a", "x"]).join(of("y"), ["a", "y"]).where(similar)
+                          .select(F.col("x").alias("a"), F.col("y").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = 5,
