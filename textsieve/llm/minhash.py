@@ -11,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsieve.llm.components import connected_components
@@ -46,42 +46,53 @@ def _likeness(a: Column, b: Column, k: int) -> Column:
     return F.size(F.array_intersect(least, unsigned(F.array_intersect(a, b)))) / F.size(least)
 
 
-def _lists(sets: DataFrame) -> DataFrame:
-    """Inverted lists: (``value``, ``id``, ``shared``) for the rarer retained values of each set.
+def _led_pairs(sets: DataFrame) -> DataFrame:
+    """(``a``, ``b``): each set ``b`` of an inverted list with the set ``a`` that leads the list.
 
     Similar sets share at least a part ``SHARED`` of their sketches, so they also
-    share one of the others. Leaving out the most common values
-    keeps a passage that many texts have from bringing them all together. ``shared``
-    is how often other sets have the values of this one; among edited copies of a text, it
-    is highest for those with the fewest edits.
+    share one of the others. The lists leave out the most common values of each set, which
+    keeps a passage that many texts have from bringing them all together. Of all sets that
+    retain a value, the one whose values the others have most often leads its list; among edited
+    copies of a text, that is the one with the fewest edits. Sets that share a list share its leader.
     """
     values = sets.select("id", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     met = (values.join(common, "value").groupBy("id", "size")
-           .agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("met")))
+           .agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("met"), F.sum("n").alias("shared")))
+    met = written(met, "met-values")
     # Values that no other set has come first in the order, and need no list.
     wanted = F.col("size") - F.greatest(F.floor(F.col("size") * SHARED), F.lit(1)) + 1 - (F.col("size") - F.size("met"))
-    shared = F.aggregate("met", F.lit(0).cast("long"), lambda total, m: total + m["n"])
-    return (met.select("id", shared.alias("shared"), F.slice("met", 1, F.greatest(wanted, F.lit(0)).cast("int")).alias("met"))
-            .select("id", "shared", F.explode("met.value").alias("value")))
+    lists = met.select("id", F.explode(F.slice("met.value", 1, F.greatest(wanted, F.lit(0)).cast("int"))).alias("value"))
+    leaders = (met.select("id", "shared", F.explode("met.value").alias("value"))
+               .groupBy("value").agg(F.max(F.struct("shared", "id"))["id"].alias("a")))
+    # A leader gives way to the one that leads most of its own values: the original may lack a few values
+    # that its copies retain.
+    leading = met.join(leaders.select(F.col("a").alias("id")).distinct(), "id", "left_semi")
+    above = (leading.select(F.col("id").alias("own"), F.explode("met.value").alias("value")).join(leaders, "value")
+             .groupBy("own", "a").agg(F.count("*").alias("n")).groupBy("own").agg(F.max(F.struct("n", "a"))["a"].alias("a")))
+    leaders = leaders.withColumnRenamed("a", "own").join(above, "own").select("value", "a")
+    several = lists.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
+    return (lists.join(leaders.join(several, "value"), "value").where("a <> id")
+            .select("a", F.col("id").alias("b")).distinct())
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, words: int, least: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) with the differences of their full sets.
 
-    ``linked`` tells whether they are similar. ``apart`` lists the sequences that only one of the two
-    has, those of ``b`` first. Another set that is similar to ``b`` has one of the first ``many`` of them
-    apart from ``a`` as well, and one of the first ``few`` if it isn't linked with ``a``.
+    ``linked`` tells whether they are similar, and ``apart`` lists the sequences that only one of the two
+    has. In any order that all sets compared with ``a`` follow, another set that is similar to ``b``
+    has one of the first ``many`` of them apart from ``a`` as well, and one of the first ``few`` if
+    it isn't linked with ``a``.
     """
     near, far = 100 + least, 100 - least
 
     def compare():
         recent = lru_cache(64)(lambda text: shingles(text, words))
-        hashes = lambda found: sorted(xxhash.xxh64_intdigest(s) - (1 << 63) for s in found)
+        hashes = lambda found: [xxhash.xxh64_intdigest(s) - (1 << 63) for s in found]
 
         def differences(pair: dict) -> dict:
             a, b = recent(pair["text_a"]), recent(pair["text_b"])
-            apart = hashes(b - a) + hashes(a - b)
+            apart = hashes(a ^ b)
             n = len(apart)
             many = min(n, far * len(b) // least + 1)
             common = (near * n - far * (len(b) - len(a))) // (2 * near) + 1
@@ -101,10 +112,14 @@ def _marked_pairs(near: DataFrame, groups: DataFrame) -> DataFrame:
     placed = (near.join(groups.withColumnRenamed("id", "b"), "b", "left")
               .withColumn("own", F.coalesce("component", "b")))
     mixed = placed.groupBy("a").agg(F.min("own").alias("one"), F.max("own").alias("other")).where("one <> other")
-    marks = (placed.join(mixed, "a", "left_semi")
-             .select("a", "b", "own", "linked", F.col("few").alias("first"), F.posexplode(F.slice("apart", 1, F.col("many"))))
-             .select("a", F.col("col").alias("mark"), "b", "own", "linked", F.expr("pos < first").alias("few")))
-    marks = written(marks, "marks")
+    marks = written(placed.join(mixed, "a", "left_semi")
+                    .select("a", "b", "own", "linked", "few", "many", F.explode("apart").alias("mark")), "marks")
+    # Rare differences come first, and those of a single set need no list.
+    common = marks.groupBy("a", "mark").agg(F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy("a", "b").orderBy("n", "mark"))
+    marks = (marks.join(common, ["a", "mark"]).withColumn("place", place).where("place <= many and n > 1")
+             .select("a", "mark", "b", "own", "linked", F.expr("place <= few").alias("few")))
+    marks = written(marks, "rare-marks")
     main = (marks.groupBy("a", "mark", "own").agg(F.count("*").alias("n")).groupBy("a", "mark")
             .agg(F.max(F.struct("n", "own"))["own"].alias("main"), F.count("*").alias("groups")).where("groups > 1"))
     marks = written(marks.join(main.drop("groups"), ["a", "mark"]), "shared-marks")
@@ -120,16 +135,12 @@ def _marked_pairs(near: DataFrame, groups: DataFrame) -> DataFrame:
 def _links(sets: DataFrame, texts: DataFrame, words: int, k: int, least: int) -> DataFrame:
     """Confirmed links (``a``, ``b``) that connect all similar sets.
 
-    Each list is led by the set that has most in common with the others of its lists, and
-    every member is compared with that one. Thousands of edited copies of a text are mostly alike
+    Every member of a list is compared with the set that leads it. Thousands of edited copies of a text are mostly alike
     without being similar. Two of them that aren't both linked with the leading set can only be similar if
     they differ from it in the same way, so only such pairs are compared, by
     their differences.
     """
-    lists = written(_lists(sets), "sketch-lists")
-    first = lists.groupBy("value").agg(F.max_by("id", F.struct("shared", "id")).alias("a"), F.count("*").alias("n")).where("n > 1")
-    near = lists.join(first, "value").where("a <> id").select("a", F.col("id").alias("b")).distinct()
-    near = written(near, "led-pairs")
+    near = written(_led_pairs(sets), "led-pairs")
     wanted = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = written(texts.join(wanted, "id", "left_semi"), "led-texts")
     near = written(_compared(near, texts, words, least), "differences")
