@@ -9,6 +9,9 @@ by the number of labels rather than by the data.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -199,6 +202,29 @@ def threshold_report(scores: DataFrame, group: tuple[str, ...] = ("model_name",)
         (hits / flagged).alias("precision"), F.when(F.col("_p") > 0, hits / F.col("_p")).alias("recall"))
 
 
+def calibrated_scores(scores: DataFrame, group: tuple[str, ...] = ("model_name",),
+                      y: str = "y_true", score: str = "score", buckets: int = AUC_BUCKETS) -> DataFrame:
+    """Each distinct score with its posts, its positive posts and the ``probability`` it stands for.
+
+    The probability never falls as the score rises, and among such functions it has the least
+    squared error. It is fitted for each group in turn, on the number of posts below a score,
+    so only the order of the scores matters. NaN scores are left out.
+    """
+    n = F.col("pos") + F.col("neg")
+    counts = stored(_counts_below(scores.where(~F.isnan(score)), group, y, score, buckets).select(
+        *group, (F.col("s") + F.lit(0.0)).alias("score"), n.alias("n_posts"), F.col("pos").alias("n_positive"),
+        n.cast("double").alias("_weight"), (F.col("pos") / n).alias("_share"),
+        (F.col("pos_below") + F.col("neg_below")).cast("double").alias("_below")), "score_counts")
+    isotonic = IsotonicRegression(featuresCol="_below", labelCol="_share", weightCol="_weight", predictionCol="_fitted")
+    parts = [counts.limit(0).withColumn("_fitted", F.lit(0.0))]
+    for row in counts.select(*group).distinct().collect():  # a row for each model
+        own = counts.where(reduce(Column.__and__, [F.col(g) == F.lit(row[g]) for g in group]))
+        parts.append(isotonic.fit(own).transform(own))
+    # Rounding can leave the last digit of a mean outside of the range.
+    probability = F.least(F.greatest("_fitted", F.lit(0.0)), F.lit(1.0)).alias("probability")
+    return reduce(DataFrame.unionByName, parts).select(*group, "score", "n_posts", "n_positive", probability)
+
+
 def results_table(preds: DataFrame, posts: DataFrame, id_col: str = "row_id",
                   text_col: str = "tweet_text", group: tuple[str, ...] = ("model_name",),
                   real: str = "real", predicted: str = "predicted") -> DataFrame:

@@ -13,7 +13,7 @@ from textsieve.session import stored
 from textsieve.tables import POSTS_TEST, POSTS_TRAIN, SLANG_TERMS, read_dealt, read_table
 
 
-def _cleaned(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def cleaned_posts(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """``class`` and ``text_clean`` of all posts, repaired and fully cleaned."""
     posts = repair_string_columns(read_dealt(spark, folder, table, "row_id", "tweet_text", "class"))
     return posts.select("class", clean_text("tweet_text", slang_map(read_table(spark, folder, SLANG_TERMS)))
@@ -27,7 +27,7 @@ def label_keywords(spark: SparkSession, folder: str) -> DataFrame:
     word within the label and outside of it, with half a post added everywhere, and ``z``
     divides it by its standard error.
     """
-    posts = _cleaned(spark, folder, POSTS_TRAIN).where("class is not null").select(
+    posts = cleaned_posts(spark, folder, POSTS_TRAIN).where("class is not null").select(
         "class", F.array_distinct(word_tokens("text_clean")).alias("words"))
     posts = stored(posts, "post_words")
     found = stored(posts.select("class", F.explode("words").alias("word")).groupBy("class", "word")
@@ -50,7 +50,7 @@ def repeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     ``n_minority`` counts labelled posts without the text's most frequent label, so it shows
     contradictions. NULL counts as the empty text, and missing-value tokens are no label.
     """
-    sides = [_cleaned(spark, folder, table).withColumn("train", F.lit(n)) for n, table in ((0, POSTS_TEST), (1, POSTS_TRAIN))]
+    sides = [cleaned_posts(spark, folder, table).withColumn("train", F.lit(n)) for n, table in ((0, POSTS_TEST), (1, POSTS_TRAIN))]
     posts = sides[0].unionAll(sides[1]).select(
         F.coalesce("text_clean", F.lit("")).alias("text_clean"), null_if_missing("class").alias("label"), "train")
     # First by label: the empty text alone can be a good part of all posts.

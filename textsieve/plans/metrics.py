@@ -60,6 +60,11 @@ def threshold_report(spark: SparkSession, folder: str) -> DataFrame:
     return E.threshold_report(E.positive_scores(_predictions(spark, folder), GROUP), GROUP)
 
 
+def calibrated_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a post is at risk for each score of each model, so that models can be compared."""
+    return E.calibrated_scores(E.positive_scores(_predictions(spark, folder), GROUP), GROUP)
+
+
 def evaluate_model(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Headline metrics per model in one row.
 
