@@ -82,7 +82,8 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int, least: int) -> Dat
     ``linked`` tells whether they are similar, and ``apart`` lists the sequences that only one of the two
     has. In any order that all sets compared with ``a`` follow, another set that is similar to ``b``
     has one of the first ``many`` of them apart from ``a`` as well, and one of the first ``few`` if
-    it isn't linked with ``a``.
+    it isn't linked with ``a``. Two sets are similar if ``2 * (100 + least)`` times the differences that
+    they share reach the sum of their ``excess``.
     """
     near, far = 100 + least, 100 - least
 
@@ -97,38 +98,48 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int, least: int) -> Dat
             many = min(n, far * len(b) // least + 1)
             common = (near * n - far * (len(b) - len(a))) // (2 * near) + 1
             few, linked = min(many, n - common + 1), near * n <= far * (len(a) + len(b))
-            return {"linked": linked, "few": few, "many": few if linked else many, "apart": apart}
+            return {"linked": linked, "few": few, "many": few if linked else many,
+                    "excess": near * n - far * len(b), "apart": apart}
 
         return lambda pairs: [differences(p) for p in pairs]
 
     of = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-    found = by_slices("struct<linked: boolean, few: int, many: int, apart: array<bigint>>", compare)
+    found = by_slices("struct<linked: boolean, few: int, many: int, excess: bigint, apart: array<bigint>>", compare)
     return (pairs.join(of("a"), "a").join(of("b"), "b")
             .select("a", "b", found(F.struct("text_a", "text_b")).alias("found")).select("a", "b", "found.*"))
 
 
-def _marked_pairs(near: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (``x``, ``y``) of different groups that differ from one text ``a`` in the same way."""
+def _marked_pairs(near: DataFrame, groups: DataFrame, least: int) -> DataFrame:
+    """Pairs (``x``, ``y``) of different groups that differ from one text ``a`` in the same way.
+
+    All that two sets share comes after their first common difference, so a pair is left out where
+    too few differences follow for it to be similar.
+    """
     placed = (near.join(groups.withColumnRenamed("id", "b"), "b", "left")
               .withColumn("own", F.coalesce("component", "b")))
     mixed = placed.groupBy("a").agg(F.min("own").alias("one"), F.max("own").alias("other")).where("one <> other")
     marks = written(placed.join(mixed, "a", "left_semi")
-                    .select("a", "b", "own", "linked", "few", "many", F.explode("apart").alias("mark")), "marks")
+                    .select("a", "b", "own", "linked", "few", "many", "excess",
+                            F.size("apart").alias("size"), F.explode("apart").alias("mark")), "marks")
     # Rare differences come first, and those of a single set need no list.
     common = marks.groupBy("a", "mark").agg(F.count("*").alias("n"))
     place = F.row_number().over(Window.partitionBy("a", "b").orderBy("n", "mark"))
     marks = (marks.join(common, ["a", "mark"]).withColumn("place", place).where("place <= many and n > 1")
-             .select("a", "mark", "b", "own", "linked", F.expr("place <= few").alias("few")))
+             .select("a", "mark", "b", "own", "linked", F.expr("place <= few").alias("few"), "excess",
+                     F.expr("size - place + 1").alias("left")))
     marks = written(marks, "rare-marks")
     main = (marks.groupBy("a", "mark", "own").agg(F.count("*").alias("n")).groupBy("a", "mark")
             .agg(F.max(F.struct("n", "own"))["own"].alias("main"), F.count("*").alias("groups")).where("groups > 1"))
     marks = written(marks.join(main.drop("groups"), ["a", "mark"]), "shared-marks")
     # The members of the largest group of a mark are compared with those of the others only.
-    x = marks.where("few").select("a", "mark", F.col("b").alias("x"), F.col("own").alias("own_x"), "linked", "main")
-    y = marks.select("a", "mark", F.col("b").alias("y"), F.col("own").alias("own_y"), "few", F.expr("own <> main").alias("beside"))
+    x = marks.where("few").select("a", "mark", F.col("b").alias("x"), F.col("own").alias("own_x"), "linked", "main",
+                                 F.col("excess").alias("excess_x"), F.col("left").alias("left_x"))
+    y = marks.select("a", "mark", F.col("b").alias("y"), F.col("own").alias("own_y"), "few", F.expr("own <> main").alias("beside"),
+                     F.col("excess").alias("excess_y"), F.col("left").alias("left_y"))
     pairs = (x.where("own_x <> main").join(y, ["a", "mark"])
              .unionAll(x.where("own_x = main").join(y.where("beside"), ["a", "mark"])))
-    return (pairs.where("own_x <> own_y and (linked or few)")
+    enough = 2 * (100 + least) * F.least("left_x", "left_y") >= F.col("excess_x") + F.col("excess_y")
+    return (pairs.where("own_x <> own_y and (linked or few)").where(enough)
             .groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.min("a").alias("a")))
 
 
@@ -146,7 +157,7 @@ def _links(sets: DataFrame, texts: DataFrame, words: int, k: int, least: int) ->
     near = written(_compared(near, texts, words, least), "differences")
     links = near.where("linked").select("a", "b")
 
-    pairs = written(_marked_pairs(near, written(connected_components(links), "first-groups")), "marked-pairs")
+    pairs = written(_marked_pairs(near, written(connected_components(links), "first-groups"), least), "marked-pairs")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     likely = (pairs.join(side("x"), "x").join(side("y"), "y")
               .where(_likeness(F.col("sketch_x"), F.col("sketch_y"), k) >= SHARED).select("a", "x", "y", "n_x", "n_y"))
