@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from textsieve.functions import text as T
 from textsieve.functions.ngrams import CHAR
 from textsieve.operators import evaluation as E
-from textsieve.operators.features import fit_tfidf, term_counts
+from textsieve.operators.features import fit_tfidf, term_counts, to_vectors, vocabulary_stats
 
 
 def plan(df) -> str:
@@ -37,6 +37,20 @@ def test_transform_shuffles_nothing(spark, small):
     assert "Exchange" not in p and "Join" not in p
 
 
+def test_vocabulary_shuffles_sums_not_the_grams_of_each_row(spark, small):
+    posts = spark.read.parquet(f"{small}/posts_train.parquet").coalesce(1)
+    stats = vocabulary_stats(posts, "tweet_text", CHAR)
+    assert "Generate" not in plan(stats)
+    assert stats.agg(F.sum("total")).first()[0] == term_counts(posts, "row_id", "tweet_text", CHAR).agg(F.sum("n")).first()[0]
+
+
+def test_vectors_are_not_written_as_text(spark):
+    arrays = spark.createDataFrame([(1, [0, 2], [0.6, 0.8])], "row_id long, indices array<int>, values array<double>")
+    vectors = to_vectors(arrays, 3)
+    assert "json" not in plan(vectors).lower()
+    assert vectors.first()["features"].toArray().tolist() == [0.6, 0.0, 0.8]
+
+
 def test_group_limit_before_shuffle(spark):
     results = spark.range(1000).select(
         (F.col("id") % 3).cast("string").alias("model_name"), F.col("id").alias("row_id"),
