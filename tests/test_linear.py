@@ -1,0 +1,50 @@
+"""Linear classifiers on made-up noisy vectors: few passes, and as low a minimum as a plain descent finds."""
+
+import numpy as np
+import pytest
+from pyspark.ml.linalg import Vectors
+
+from textsieve.operators import classifiers as C
+
+
+def noisy_rows(n: int = 1500, size: int = 30, labels: str = "ab") -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(5)
+    x = rng.random((n, size)) * (rng.random((n, size)) < 0.3)
+    x[0] = 0  # a row without any feature
+    scores = x @ rng.normal(size=(size, len(labels))) + rng.normal(size=(n, len(labels)))
+    return x, np.array(list(labels))[scores.argmax(1)]
+
+
+def table(spark, x, y, dense_every=3):
+    """Every third vector is dense, the others are sparse."""
+    vectors = [Vectors.dense(r) if i % dense_every == 0 else Vectors.sparse(len(r), np.flatnonzero(r), r[r != 0]) for i, r in enumerate(x)]
+    return spark.createDataFrame([(i, v, str(c)) for i, (v, c) in enumerate(zip(vectors, y))],
+                                 ["row_id", "features", "class"])
+
+
+def objective(x, sign, w, b, c):
+    return np.maximum(0, 1 - sign * (x @ w + b)).mean() + w @ w / (2 * c * len(x))
+
+
+def test_svm_finds_the_minimum_in_few_jobs(spark):
+    x, y = noisy_rows()
+    data, context = table(spark, x, y).persist(), spark.sparkContext
+    context.setJobGroup("svm-jobs", "training")
+    fitted = C.fit_linear_svm(data, "class", c=0.5).model
+    jobs = len(context.statusTracker().getJobIdsForGroup("svm-jobs"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 120
+    sign, w, b, best = np.where(y == "b", 1.0, -1.0), np.zeros(x.shape[1]), 0.0, np.inf
+    for step in range(1, 20_001):  # plain subgradient descent
+        short = sign * (sign * (x @ w + b) < 1)
+        w, b = w + (short @ x / len(x) - w / (0.5 * len(x))) * 5 / step ** 0.5, b + short.mean() / step ** 0.5
+        best = min(best, objective(x, sign, w, b, 0.5)) if step % 10 == 0 else best
+    assert objective(x, sign, fitted.coefficients[0], fitted.intercepts[0], 0.5) <= best * 1.002
+
+
+@pytest.mark.parametrize("fit", [C.fit_linear_svm, C.fit_logistic])
+def test_three_labels_and_rows_without_features(spark, fit):
+    x, y = noisy_rows(labels="abc")
+    rows = fit(table(spark, x, y), "class", balanced=True).predict(table(spark, x, y), keep=("class",)).collect()
+    assert len(rows) == len(x)
+    assert sum(r.predicted == r["class"] for r in rows) > 0.5 * len(x)

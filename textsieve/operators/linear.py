@@ -1,0 +1,244 @@
+"""Linear classifiers trained by few passes over rows that are packed in blocks.
+
+Each pass sums the loss and its gradient over all rows; only these sums, as long as the
+vocabulary, reach the driver. Steps follow L-BFGS. They start from a covariance of the heaviest
+features, estimated on a bounded sample: it shapes the steps, while the minimum is that of all rows.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, keyword_only
+from pyspark.ml import Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol, HasRawPredictionCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SAMPLE = 10_000  # rows behind the covariance
+HEAVY = 2_000  # features in it; the others count as independent
+MEMORY = 10  # earlier steps that L-BFGS looks back on
+BLOCK = 500  # rows computed at once, few enough for the processor's cache
+HINGE_WIDTHS = (0.3, 0.03)  # the bend of the hinge is rounded over these widths, one after the other
+
+Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+def rounded_hinge(width: float) -> Loss:
+    """``max(0, 1 - margin)`` and its slope, with a parabola of this width at the bend."""
+    def loss(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        short = np.maximum(1 - margin, 0)
+        return np.where(short < width, short * short / (2 * width), short - width / 2), -np.minimum(short / width, 1)
+
+    return loss
+
+
+def logistic(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``ln(1 + exp(-margin))`` and its slope."""
+    value = np.logaddexp(0, -margin)
+    return value, -np.exp(-margin - value)
+
+
+def entries(features: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, index and value of each entry of a batch of sparse or dense vectors."""
+    kind, _, indices, values = features.flatten()
+    lengths = values.value_lengths().to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    index = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    index[(kind.to_numpy() == 0)[row]] = indices.flatten().to_numpy()
+    return row, index, values.flatten().to_numpy()
+
+
+def row_sums(values: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Sum of each row's entries, of which row ``i`` has ``n[i]``."""
+    out, filled = np.zeros(len(n)), n > 0
+    if len(values):
+        out[filled] = np.add.reduceat(values, (np.cumsum(n) - n)[filled])
+    return out
+
+
+def packed(data: DataFrame, features_col: str, label_col: str, weight_col: str | None) -> RDD:
+    """Blocks ``(label, weight, entries per row, indices, values)`` of the rows; values are rounded to 32 bits."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(at, BLOCK) for whole in batches for at in range(0, len(whole), BLOCK)):
+            row, index, value = entries(batch.column(0))
+            columns = (batch.column(1).to_numpy(), batch.column(2).to_numpy(), np.bincount(row, minlength=len(batch)), index, value)
+            yield pa.RecordBatch.from_arrays([pa.array([c.astype(kind).tobytes()]) for c, kind in zip(columns, kinds)], names)
+
+    names, kinds = ("label", "weight", "n", "indices", "values"), (np.float64, np.float64, np.int32, np.int32, np.float32)
+    weight = F.col(weight_col) if weight_col else F.lit(1.0)
+    blocks = (data.select(features_col, F.col(label_col).cast("double"), weight.cast("double").alias("_weight"))
+              .mapInArrow(pack, ", ".join(f"{name} binary" for name in names))
+              .rdd.map(lambda block: tuple(np.frombuffer(x, kind) for x, kind in zip(block, kinds))))
+    cores = blocks.context.defaultParallelism
+    return blocks if blocks.getNumPartitions() >= 4 * cores else blocks.repartition(cores)  # few parts would leave cores idle
+
+
+def _summed(blocks: RDD, size: int, of_block: Callable[..., np.ndarray]) -> np.ndarray:
+    """Sum over all blocks of what ``of_block`` makes of each, an array of ``size``."""
+    def part(some: Iterator[tuple]) -> Iterator[np.ndarray]:
+        total = np.zeros(size)
+        for block in some:
+            total += of_block(*block)
+        yield total
+
+    return blocks.mapPartitions(part).treeReduce(np.add, 2 if blocks.getNumPartitions() > 64 else 1)
+
+
+def _loss_and_gradient(blocks: RDD, point: np.ndarray, positive: float, loss: Loss) -> np.ndarray:
+    """Weighted sum of the loss, followed by its gradient by coefficients and intercept."""
+    def of_block(label, weight, n, indices, values):
+        indices, values, sign = indices.astype(np.intp), values.astype(np.float64), np.where(label == positive, 1.0, -1.0)
+        value, slope = loss(sign * (row_sums(values * point.take(indices), n) + point[-1]))
+        slope *= sign * weight
+        return np.concatenate([[weight @ value], np.bincount(indices, values * np.repeat(slope, n), len(point) - 1), [slope.sum()]])
+
+    return _summed(blocks, len(point) + 1, of_block)
+
+
+def _covariance(blocks: RDD, squares: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The heaviest features, with the intercept last, and their mean products over a sample of the rows.
+
+    ``squares``, known from all rows, steady features that the sample hardly has.
+    """
+    heavy = np.sort(np.argsort(-squares, kind="stable")[:HEAVY])
+    place = np.full(len(squares), -1)
+    place[heavy] = np.arange(len(heavy))
+    every = -(-n_rows // SAMPLE)
+
+    def sampled(some: Iterator[tuple]) -> Iterator[tuple]:
+        seen = 0
+        for _, weight, n, indices, values in some:
+            ends = np.cumsum(n)
+            for i in range(-seen % every, len(n), every):
+                at = place[indices[ends[i] - n[i]:ends[i]]]
+                yield weight[i], at[at >= 0], values[ends[i] - n[i]:ends[i]][at >= 0]
+            seen += len(n)
+
+    rows, products, total = blocks.mapPartitions(sampled).collect(), np.zeros((len(heavy) + 1,) * 2), 0.0
+    for some in (rows[at:at + 2_000] for at in range(0, len(rows), 2_000)):
+        dense = np.zeros((len(some), len(heavy) + 1))
+        for out, (weight, at, values) in zip(dense, some):
+            out[at], out[-1] = values, 1.0
+            out *= math.sqrt(weight)
+            total += weight
+        products += dense.T @ dense
+    products *= 0.99 / total
+    products[np.diag_indices(len(products))] += 0.01 * np.append(squares[heavy], 1.0)
+    return np.append(heavy, len(squares)), products
+
+
+def _minimum(value_and_gradient: Callable, start: np.ndarray, scaled: Callable, max_iter: int, tol: float) -> np.ndarray:
+    """L-BFGS from ``start`` until a step gains less than the share ``tol``; ``scaled`` shapes its first guess of a step."""
+    point, steps = start, []
+    value, gradient = value_and_gradient(point)
+    for _ in range(max_iter):
+        way, shares = gradient.copy(), []
+        for step, change in reversed(steps):
+            shares.append(step @ way / (step @ change))
+            way -= shares[-1] * change
+        way = scaled(way)
+        if steps:
+            step, change = steps[-1]
+            way *= step @ change / (change @ scaled(change))
+        for (step, change), share in zip(steps, reversed(shares)):
+            way += step * (share - change @ way / (step @ change))
+        length, slope = 1.0, gradient @ way
+        while True:
+            next_value, next_gradient = value_and_gradient(point - length * way)
+            if next_value <= value - 1e-4 * length * slope:
+                break
+            if length < 1e-6:  # no step gains anything that doubles can tell
+                return point
+            length = max(length / 10, slope * length ** 2 / (2 * (next_value - value + slope * length)))
+        step, change, gain = -length * way, next_gradient - gradient, value - next_value
+        if step @ change > 1e-12 * (change @ change):
+            steps = [*steps, (step, change)][-MEMORY:]
+        point, value, gradient = point + step, next_value, next_gradient
+        if gain <= tol * abs(value):
+            break
+    return point
+
+
+def fit_linear(data: DataFrame, losses: list[Loss], n_labels: int, c: float, max_iter: int, tol: float,
+               features_col: str = "features", label_col: str = "_label", weight_col: str | None = None) -> LinearModel:
+    """Minimise the mean loss plus ``|coefficients|^2 / (2 * c * rows)``; above two labels, each against the rest.
+
+    Labels are numbered from 0. ``losses`` are minimised in turn, each from the minimum of the one before.
+    """
+    size = len(data.select(features_col).first()[0])
+    blocks = packed(data, features_col, label_col, weight_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sums = _summed(blocks, size + 2, lambda label, weight, n, indices, values: np.concatenate(
+            [[len(n), weight.sum()], np.bincount(indices, values ** 2 * np.repeat(weight, n), size)]))
+        n_rows, total, squares = int(sums[0]), sums[1], sums[2:] / sums[1]
+        penalty = np.append(np.full(size, 1 / (c * n_rows)), 0.0)
+        heavy, products = _covariance(blocks, squares, n_rows)
+        inverse = np.linalg.inv(products / 4 + np.diag(penalty[heavy]))
+        single = 1 / (squares / 4 + penalty[:-1])
+
+        def scaled(way: np.ndarray) -> np.ndarray:
+            out = np.append(way[:-1] * single, 0.0)
+            out[heavy] = inverse @ way[heavy]
+            return out
+
+        points = []
+        for positive in range(n_labels) if n_labels > 2 else [1]:
+            point = np.zeros(size + 1)
+            for loss in losses:
+                def value_and_gradient(at: np.ndarray) -> tuple[float, np.ndarray]:
+                    found = _loss_and_gradient(blocks, at, positive, loss) / total
+                    return found[0] + penalty @ at ** 2 / 2, found[1:] + penalty * at
+
+                point = _minimum(value_and_gradient, point, scaled, max_iter, tol)
+            points.append(point)
+    finally:
+        blocks.unpersist()
+    return LinearModel(featuresCol=features_col, weights=np.concatenate(points).tolist(), size=size)
+
+
+class LinearModel(Model, HasFeaturesCol, HasRawPredictionCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the margin toward each label and the number of the label with the largest one."""
+
+    weights = Param(Params._dummy(), "weights", "coefficients and intercept, for each label above two", TypeConverters.toListFloat)
+    size = Param(Params._dummy(), "size", "number of features", TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, featuresCol="features", weights=None, size=None):
+        super().__init__()
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    @property
+    def coefficients(self) -> np.ndarray:
+        """One row for each label; a single one, toward the second, for two labels."""
+        return np.array(self.getOrDefault("weights")).reshape(-1, self.getOrDefault("size") + 1)[:, :-1]
+
+    @property
+    def intercepts(self) -> np.ndarray:
+        return np.array(self.getOrDefault("weights")).reshape(-1, self.getOrDefault("size") + 1)[:, -1]
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        coefficients, intercepts = self.coefficients, self.intercepts
+
+        @F.arrow_udf(VectorUDT())
+        def margins(features: pa.Array) -> pa.Array:
+            row, index, value = entries(features)
+            found = [np.bincount(row, value * w[index], len(features)) + b for w, b in zip(coefficients, intercepts)]
+            found = np.stack(found if len(found) > 1 else [-found[0], found[0]], 1)
+            n, k = found.shape
+            return pa.StructArray.from_arrays(
+                [pa.array(np.ones(n, np.int8)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.list_(pa.int32())),
+                 pa.ListArray.from_arrays(np.arange(0, n * k + 1, k, dtype=np.int32), found.ravel())],
+                names=["type", "size", "indices", "values"])
+
+        raw = self.getRawPredictionCol()
+        scores = vector_to_array(raw)
+        return (df.withColumn(raw, margins(self.getFeaturesCol()))
+                .withColumn(self.getPredictionCol(), (F.array_position(scores, F.array_max(scores)) - 1).cast("double")))
