@@ -6,6 +6,7 @@ from textsieve.functions import text as T
 from textsieve.functions.ngrams import CHAR
 from textsieve.operators import evaluation as E
 from textsieve.operators.features import fit_tfidf, term_counts, to_vectors, vocabulary_stats
+from textsieve.tables import read_dealt
 
 
 def plan(df) -> str:
@@ -61,3 +62,11 @@ def test_group_limit_before_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in p
+
+
+def test_dealt_rows_come_in_several_parts_for_each_core(spark, tmp_path):
+    spark.range(1000).selectExpr("id AS row_id", "'x' AS tweet_text").coalesce(1).write.parquet(f"{tmp_path}/posts_train.parquet")
+    dealt = read_dealt(spark, str(tmp_path), "posts_train", "row_id")
+    sizes = dealt.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) >= 3 * spark.sparkContext.defaultParallelism
+    assert sum(r["count"] for r in sizes) == 1000 == dealt.distinct().count()
